@@ -33,6 +33,11 @@ class Inputs:
         """Document lines: line_id, file_id, doc_id, line_no, text, written_at, batch_id."""
         return cp.corpus_lines(self.files, self.lines)
 
+    @cached_property
+    def document_lines(self) -> DataFrame:
+        """Delivered rows of documents with doc_id, copies kept (for per-batch work)."""
+        return cp.document_lines(self.files, self.lines)
+
     @cached_property
     def corpus_by_collection(self) -> DataFrame:
         return cp.corpus_lines(self.files, self.lines, with_collection=True)

@@ -40,6 +40,16 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
+def document_lines(files: DataFrame, lines: DataFrame, with_collection: bool = False) -> DataFrame:
+    """Delivered rows of document entries tagged with doc_id, copies not yet removed.
+
+    For batch-at-a-time jobs: a filter on batch_id still reaches the Parquet scan.
+    """
+    keep = ["file_id", "doc_id"] + (["collection"] if with_collection else [])
+    tagged = lines.join(document_entries(files).select(*keep), "file_id", "inner")
+    return tagged.withColumn("text", F.coalesce(F.col("text"), F.lit("")))
+
+
 def corpus_lines(files: DataFrame, lines: DataFrame, with_collection: bool = False) -> DataFrame:
     """Lines of document entries, each line_id once, tagged with their doc_id.
 

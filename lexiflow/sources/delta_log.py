@@ -1,0 +1,135 @@
+"""A keyed table kept as a compacted base plus per-batch row files.
+
+Committing a batch costs work proportional to the batch, not to the table: the
+batch's rows (and the line ids it applied) are written once, and a marker per
+batch id makes them visible.  Rows of one key combine either by summing
+(``combine="sum"``: rows are count deltas) or by keeping the row of the latest
+batch (``combine="latest"``: rows are new values, as a streaming aggregation in
+update mode emits them).  Any number of pending batches can be written in one
+Spark job and then committed in ascending order, so a stop leaves a clean prefix
+of committed batches and a restart resumes at the first uncommitted one; a batch
+id at or below the last committed one is skipped, so replays change nothing.
+Compaction folds committed batches into a new base so reads stay cheap.
+Nothing is deleted; superseded files stay until an operator prunes them.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lexiflow.session import join_path
+from lexiflow.sources import storage
+
+_COMMITS, _BASES = "_commits", "_bases"
+
+
+class DeltaLogTable:
+    """Rows keyed by ``keys`` with value columns, advanced one batch id at a time."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType,
+                 combine: str = "sum"):
+        if combine not in ("sum", "latest"):
+            raise ValueError("combine must be 'sum' or 'latest'")
+        self.spark, self.root, self.keys, self.schema, self.combine = spark, root, list(keys), schema, combine
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        self._row_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+    def _markers(self, kind: str) -> list[tuple[int, str]]:
+        out = []
+        for name in storage.list_names(self.spark, join_path(self.root, kind)):
+            num, _, folder = name.partition("__")
+            if num.isdigit() and folder:
+                out.append((int(num), folder))
+        return sorted(out)
+
+    def committed_batches(self) -> list[int]:
+        return [b for b, _ in self._markers(_COMMITS)]
+
+    def last_batch(self) -> int | None:
+        commits = self._markers(_COMMITS)
+        return commits[-1][0] if commits else None
+
+    def _by_attempt(self, after: int | None) -> dict[str, list[int]]:
+        groups: dict[str, list[int]] = defaultdict(list)
+        for b, attempt in self._markers(_COMMITS):
+            if after is None or b > after:
+                groups[attempt].append(b)
+        return groups
+
+    def _read_part(self, kind: str, schema: T.StructType, after: int | None) -> DataFrame | None:
+        parts = []
+        for attempt, batches in self._by_attempt(after).items():
+            path = join_path(self.root, attempt, kind)
+            if storage.exists(self.spark, path):
+                parts.append(self.spark.read.schema(schema).parquet(path).where(F.col("batch_id").isin(batches)))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def applied_ids(self) -> DataFrame | None:
+        """Line ids applied by every committed batch."""
+        ids = self._read_part("applied", T.StructType([T.StructField("line_id", T.LongType()),
+                                                        T.StructField("batch_id", T.LongType())]), None)
+        return None if ids is None else ids.select("line_id")
+
+    def read(self) -> DataFrame:
+        """Current rows: the latest base combined with the batches committed after it."""
+        bases = self._markers(_BASES)
+        upto = bases[-1][0] if bases else None
+        parts = []
+        if bases:
+            base = self.spark.read.schema(self.schema).parquet(join_path(self.root, bases[-1][1]))
+            parts.append(base.withColumn("batch_id", F.lit(upto).cast("bigint")))
+        rows = self._read_part("rows", self._row_schema, upto)
+        if rows is not None:
+            parts.append(rows)
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        allrows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if self.combine == "sum":
+            aggs = [F.sum(v).cast("bigint").alias(v) for v in self.values]
+            return allrows.groupBy(*self.keys).agg(*aggs)
+        latest = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v")
+        return allrows.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col("_v")[v].alias(v)
+                                                                                for v in self.values])
+
+    def append_batches(self, rows: DataFrame, batches: Sequence[int], applied: DataFrame | None = None) -> list[int]:
+        """Writes rows (keys, values, batch_id) and applied ids (line_id, batch_id), then commits."""
+        last = self.last_batch()
+        todo = sorted(b for b in set(batches) if last is None or b > last)
+        if not todo:
+            return []
+        attempt = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        keep = F.col("batch_id").isin(todo)
+        cols = [*self.keys, *self.values]
+        rows.where(keep).select(*cols, F.col("batch_id").cast("bigint")).write.parquet(
+            join_path(self.root, attempt, "rows"))
+        if applied is not None:
+            applied.where(keep).select("line_id", F.col("batch_id").cast("bigint")).write.parquet(
+                join_path(self.root, attempt, "applied"))
+        for b in todo:
+            storage.write_marker(self.spark, join_path(self.root, _COMMITS, f"{b:012d}__{attempt}"))
+        return todo
+
+    def compact(self, min_batches: int = 32) -> bool:
+        """Folds committed batches into a new base once at least ``min_batches`` piled up."""
+        bases = self._markers(_BASES)
+        upto = bases[-1][0] if bases else None
+        pending = [b for b in self.committed_batches() if upto is None or b > upto]
+        if len(pending) < min_batches:
+            return False
+        last = pending[-1]
+        folder = f"base-{last:012d}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        self.read().write.parquet(join_path(self.root, folder))
+        storage.write_marker(self.spark, join_path(self.root, _BASES, f"{last:012d}__{folder}"))
+        return True

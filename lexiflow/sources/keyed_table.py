@@ -1,0 +1,86 @@
+"""A keyed table stored as versioned Parquet snapshots with commit markers.
+
+Each commit writes a complete new snapshot into its own folder and only then
+records a marker naming the version and folder.  Readers see the latest marked
+snapshot, so a job stopped half-way leaves the table as it was; re-running a
+version that already has a marker does nothing, which makes replays of a batch
+or a streaming epoch harmless.  Nothing is ever deleted: superseded snapshots
+stay until an operator prunes them.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lexiflow.session import join_path
+from lexiflow.sources import storage
+
+_COMMITS = "_commits"
+
+
+class KeyedTable:
+    """Snapshots of a table with unique ``keys``, advanced one committed version at a time."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType):
+        self.spark, self.root, self.keys, self.schema = spark, root, list(keys), schema
+
+    def _commits(self) -> list[tuple[int, str]]:
+        out = []
+        for name in storage.list_names(self.spark, join_path(self.root, _COMMITS)):
+            version, _, folder = name.partition("__")
+            if version.isdigit() and folder:
+                out.append((int(version), folder))
+        return sorted(out)
+
+    def versions(self) -> list[int]:
+        return [v for v, _ in self._commits()]
+
+    def latest_version(self) -> int | None:
+        commits = self._commits()
+        return commits[-1][0] if commits else None
+
+    def read(self) -> DataFrame:
+        """The latest committed snapshot (empty before the first commit)."""
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(join_path(self.root, commits[-1][1], "rows"))
+
+    def commit(self, snapshot: DataFrame, version: int, extras: dict[str, DataFrame] | None = None) -> bool:
+        """Writes ``snapshot`` as ``version``; False (and no write) if it is already committed.
+
+        ``extras`` are side tables written inside the same commit folder (for
+        example the ids a batch applied); they become visible with the marker.
+        """
+        if version in self.versions():
+            return False
+        folder = f"snapshot-{version:012d}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        base = join_path(self.root, folder)
+        snapshot.select(*[f.name for f in self.schema.fields]).write.parquet(join_path(base, "rows"))
+        for name, extra in (extras or {}).items():
+            extra.write.parquet(join_path(base, name))
+        storage.write_marker(self.spark, join_path(self.root, _COMMITS, f"{version:012d}__{folder}"))
+        return True
+
+    def extra_paths(self, name: str) -> list[str]:
+        """Folders of the side table ``name`` in every committed version."""
+        return [join_path(self.root, folder, name) for _, folder in self._commits()]
+
+    def upsert(self, updates: DataFrame, version: int) -> bool:
+        """Replaces the rows of the updated keys (and inserts new keys) in a new version."""
+        current = self.read()
+        kept = current.join(updates.select(*self.keys), self.keys, "left_anti")
+        return self.commit(kept.unionByName(updates.select(*current.columns)), version)
+
+    def add(self, delta: DataFrame, version: int, value: str, extras: dict[str, DataFrame] | None = None) -> bool:
+        """Adds ``delta``'s values to the rows of the same keys (inserting new keys)."""
+        current = self.read()
+        merged = (current.unionByName(delta.select(*current.columns))
+                  .groupBy(*self.keys).agg(F.sum(value).cast("bigint").alias(value)))
+        return self.commit(merged, version, extras)
