@@ -5,7 +5,8 @@ batch's rows (and the line ids it applied) are written once, and a marker per
 batch id makes them visible.  Rows of one key combine either by summing
 (``combine="sum"``: rows are count deltas) or by keeping the row of the latest
 batch (``combine="latest"``: rows are new values, as a streaming aggregation in
-update mode emits them).  Any number of pending batches can be written in one
+update mode emits them); ``combine="append"`` keeps rows as written, for tables
+whose keys are unique by construction.  Any number of pending batches can be written in one
 Spark job and then committed in ascending order, so a stop leaves a clean prefix
 of committed batches and a restart resumes at the first uncommitted one; a batch
 id at or below the last committed one is skipped, so replays change nothing.
@@ -28,6 +29,8 @@ from lexiflow.session import join_path
 from lexiflow.sources import storage
 
 _COMMITS, _BASES = "_commits", "_bases"
+# Column naming the batch (or streaming epoch) a row was committed with.
+LOG_BATCH = "log_batch"
 
 
 class DeltaLogTable:
@@ -35,11 +38,11 @@ class DeltaLogTable:
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType,
                  combine: str = "sum"):
-        if combine not in ("sum", "latest"):
-            raise ValueError("combine must be 'sum' or 'latest'")
+        if combine not in ("sum", "latest", "append"):
+            raise ValueError("combine must be 'sum', 'latest' or 'append'")
         self.spark, self.root, self.keys, self.schema, self.combine = spark, root, list(keys), schema, combine
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
-        self._row_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        self._row_schema = T.StructType([*schema.fields, T.StructField(LOG_BATCH, T.LongType())])
 
     def _markers(self, kind: str) -> list[tuple[int, str]]:
         out = []
@@ -68,7 +71,7 @@ class DeltaLogTable:
         for attempt, batches in self._by_attempt(after).items():
             path = join_path(self.root, attempt, kind)
             if storage.exists(self.spark, path):
-                parts.append(self.spark.read.schema(schema).parquet(path).where(F.col("batch_id").isin(batches)))
+                parts.append(self.spark.read.schema(schema).parquet(path).where(F.col(LOG_BATCH).isin(batches)))
         if not parts:
             return None
         out = parts[0]
@@ -79,7 +82,7 @@ class DeltaLogTable:
     def applied_ids(self) -> DataFrame | None:
         """Line ids applied by every committed batch."""
         ids = self._read_part("applied", T.StructType([T.StructField("line_id", T.LongType()),
-                                                        T.StructField("batch_id", T.LongType())]), None)
+                                                        T.StructField(LOG_BATCH, T.LongType())]), None)
         return None if ids is None else ids.select("line_id")
 
     def read(self) -> DataFrame:
@@ -89,38 +92,51 @@ class DeltaLogTable:
         parts = []
         if bases:
             base = self.spark.read.schema(self.schema).parquet(join_path(self.root, bases[-1][1]))
-            parts.append(base.withColumn("batch_id", F.lit(upto).cast("bigint")))
+            parts.append(base.withColumn(LOG_BATCH, F.lit(upto).cast("bigint")))
         rows = self._read_part("rows", self._row_schema, upto)
         if rows is not None:
             parts.append(rows)
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         allrows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if self.combine == "append":
+            return allrows.select(*self.keys, *self.values)
         if self.combine == "sum":
             aggs = [F.sum(v).cast("bigint").alias(v) for v in self.values]
             return allrows.groupBy(*self.keys).agg(*aggs)
-        latest = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v")
+        latest = F.max_by(F.struct(*self.values), F.col(LOG_BATCH)).alias("_v")
         return allrows.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col("_v")[v].alias(v)
                                                                                 for v in self.values])
 
     def append_batches(self, rows: DataFrame, batches: Sequence[int], applied: DataFrame | None = None) -> list[int]:
-        """Writes rows (keys, values, batch_id) and applied ids (line_id, batch_id), then commits."""
+        """Writes rows (keys, values, log_batch) and applied ids (line_id, log_batch), then commits."""
         last = self.last_batch()
         todo = sorted(b for b in set(batches) if last is None or b > last)
         if not todo:
             return []
         attempt = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        keep = F.col("batch_id").isin(todo)
+        keep = F.col(LOG_BATCH).isin(todo)
         cols = [*self.keys, *self.values]
-        rows.where(keep).select(*cols, F.col("batch_id").cast("bigint")).write.parquet(
+        rows.where(keep).select(*cols, F.col(LOG_BATCH).cast("bigint")).write.parquet(
             join_path(self.root, attempt, "rows"))
         if applied is not None:
-            applied.where(keep).select("line_id", F.col("batch_id").cast("bigint")).write.parquet(
+            applied.where(keep).select("line_id", F.col(LOG_BATCH).cast("bigint")).write.parquet(
                 join_path(self.root, attempt, "applied"))
         for b in todo:
             storage.write_marker(self.spark, join_path(self.root, _COMMITS, f"{b:012d}__{attempt}"))
         return todo
 
+    def replace(self, snapshot: DataFrame, batch: int) -> bool:
+        """Commits a complete new content as ``batch`` (a base that supersedes all rows before it)."""
+        last = self.last_batch()
+        if last is not None and batch <= last:
+            return False
+        folder = f"base-{batch:012d}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        snapshot.select(*self.keys, *self.values).write.parquet(join_path(self.root, folder))
+        storage.write_marker(self.spark, join_path(self.root, _BASES, f"{batch:012d}__{folder}"))
+        storage.write_marker(self.spark, join_path(self.root, _COMMITS, f"{batch:012d}__{folder}"))
+        return True
+
     def compact(self, min_batches: int = 32) -> bool:
         """Folds committed batches into a new base once at least ``min_batches`` piled up."""
         bases = self._markers(_BASES)
