@@ -40,9 +40,18 @@ def token_counters(lines: DataFrame, text: str = "text", by: Sequence[str] = ())
 
 def term_counts(corpus: DataFrame, text: str = "text", doc_keys: Sequence[str] = ("doc_id",),
                 **term_rules) -> DataFrame:
-    """Occurrences of each kept term in each document: *doc_keys, term, term_count."""
+    """Occurrences of each kept term in each document: *doc_keys, term, term_count.
+
+    Rows with a null key are dropped here, explicitly: the scoring joins would
+    otherwise infer that filter on one branch only, and the differing branches
+    would stop Spark from reusing this aggregate's shuffle (tokenising the
+    corpus once per branch instead of once).
+    """
+    keys = [*doc_keys, "term"]
     terms = tk.kept_terms(corpus.select(*doc_keys, text), text, **term_rules)
-    return sum_counts(terms, [*doc_keys, "term"], out="term_count")
+    for k in keys:
+        terms = terms.where(F.col(k).isNotNull())
+    return sum_counts(terms, keys, out="term_count")
 
 
 def document_lengths(counts: DataFrame, doc_keys: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -19,6 +19,7 @@ from lexiflow.session import join_path, run_folder
 from lexiflow.sources import corpus as cp
 from lexiflow.sources import storage
 
+LINE_COLUMNS = ["line_id", "file_id", "line_no", "text", "written_at", "batch_id"]
 CLEAN_COLUMNS = ["line_id", "file_id", "doc_id", "collection", "line_no", "text", "written_at", "batch_id"]
 CLEAN_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("file_id", T.LongType()),
@@ -39,7 +40,7 @@ def classify_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each line id once, with its document identity or the reason it cannot be a document line."""
     listing = files.select("file_id", "collection", cp.base_name("path").alias("doc_id"),
                            F.lit(True).alias("_listed"))
-    tagged = lines.dropDuplicates(["line_id"]).join(listing, "file_id", "left")
+    tagged = cp.unique_lines(lines.select(*LINE_COLUMNS)).join(listing, "file_id", "left")
     reason = (F.when(F.col("_listed").isNull(), F.lit(UNKNOWN_FILE))
               .when(~cp.is_document_name("doc_id"), F.lit(NOT_A_DOCUMENT)))
     return tagged.withColumn("reason", reason)

@@ -85,7 +85,7 @@ WORD_COUNT_PER_COLLECTION_SQL = q.with_ctes(q.DOC_ENTRIES, q.DOC_LINES, q.TOKENS
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word-count job over the text column of a generic documents table."""
     docs = Inputs(spark, tables_dir).table("documents")
-    return counts.word_counts(docs.select("text"))
+    return counts.word_counts(cp.spread(docs.select("text")))
 
 
 WORD_COUNT_DOCUMENTS_SQL = r"""

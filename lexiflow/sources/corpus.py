@@ -36,8 +36,13 @@ def document_entries(files: DataFrame) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Each line_id once.  Copies of a line are identical rows, so any one will do."""
-    return lines.dropDuplicates(["line_id"])
+    """Each line_id once.
+
+    Copies of a line are identical rows, so a hash distinct over the selected
+    columns keeps exactly one: it pre-aggregates on the map side and never
+    sorts the text (keeping the first row per line_id would sort).
+    """
+    return lines.distinct()
 
 
 def document_lines(files: DataFrame, lines: DataFrame, with_collection: bool = False) -> DataFrame:
@@ -62,10 +67,9 @@ def corpus_lines(files: DataFrame, lines: DataFrame, with_collection: bool = Fal
     keep = ["file_id", "doc_id"] + (["collection"] if with_collection else [])
     entries = document_entries(files).select(*keep)
     tagged = lines.join(entries, "file_id", "inner")
-    deduped = unique_lines(tagged)
     cols = ["line_id", "file_id", "doc_id"] + (["collection"] if with_collection else [])
-    return deduped.select(*cols, "line_no", F.coalesce(F.col("text"), F.lit("")).alias("text"),
-                          "written_at", "batch_id")
+    return tagged.select(*cols, "line_no", F.coalesce(F.col("text"), F.lit("")).alias("text"),
+                         "written_at", "batch_id").transform(unique_lines)
 
 
 def corpus_size(files: DataFrame) -> DataFrame:
@@ -86,7 +90,23 @@ def corpus_documents(files: DataFrame, lines: DataFrame) -> DataFrame:
             .select("doc_id", "n_files", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when the scan gives fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups would otherwise be tokenised by a
+    few tasks.  Large inputs already arrive in many splits and pass through
+    untouched, so the extra shuffle is only paid where it buys parallelism.
+    Round-robin (not by document) keeps one very large document from landing
+    in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def documents_corpus(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """A generic (doc_id, text) table as a corpus: null ids dropped, null text empty."""
-    return (documents.where(F.col(doc_id).isNotNull())
-            .select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")))
+    docs = documents.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return spread(docs)
