@@ -84,3 +84,19 @@ def test_kmeans_separates_obvious_groups(spark):
     got = {r.doc_id: r.cluster for r in assign.collect()}
     assert len({got[f"d{i}"] for i in range(3)}) == 1 and len({got[f"d{i}"] for i in range(3, 6)}) == 1
     assert got["d0"] != got["d3"]
+
+
+def test_plsa_separates_topics_and_normalises(spark):
+    from lexiflow.operators import topics
+    rows = []
+    for d in range(6):
+        terms = ("sail", "wind", "harbor", "tide") if d < 3 else ("wheat", "plough", "barn", "field")
+        rows += [(f"d{d}", t, 3 + (d + i) % 2) for i, t in enumerate(terms)]
+    tc = spark.createDataFrame(rows, "doc_id string, term string, term_count long")
+    docs, terms = topics.fit_plsa(tc, 2, rounds=15)
+    mix = {r.doc_id: r.topics for r in docs.collect()}
+    assert all(abs(sum(v) - 1.0) < 1e-9 for v in mix.values())
+    top = {d: max(range(2), key=lambda z: mix[d][z]) for d in mix}
+    assert len({top[f"d{i}"] for i in range(3)}) == 1 and top["d0"] != top["d3"]
+    weights = [r.weights for r in terms.collect()]
+    assert all(abs(sum(w[z] for w in weights) - 1.0) < 1e-9 for z in range(2))
