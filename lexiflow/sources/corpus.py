@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexiflow.functions.text import col_of
 
@@ -38,11 +39,16 @@ def document_entries(files: DataFrame) -> DataFrame:
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Each line_id once.
 
-    Copies of a line are identical rows, so a hash distinct over the selected
-    columns keeps exactly one: it pre-aggregates on the map side and never
-    sorts the text (keeping the first row per line_id would sort).
+    Copies of a line are identical rows, so grouping by line_id together with
+    the string columns (text, names) keeps exactly one row per line.  String
+    columns as grouping keys keep this a hash aggregate with map-side
+    pre-aggregation (carrying a string through ``first`` would sort all text),
+    and the fixed-width columns travel through ``first``, which the optimizer
+    drops when a job does not read them.
     """
-    return lines.distinct()
+    keys = ["line_id"] + [f.name for f in lines.schema.fields
+                          if f.name != "line_id" and isinstance(f.dataType, T.StringType)]
+    return lines.dropDuplicates(keys)
 
 
 def document_lines(files: DataFrame, lines: DataFrame, with_collection: bool = False) -> DataFrame:
