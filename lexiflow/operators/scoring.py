@@ -111,3 +111,22 @@ def term_freq_line(doc_id: str = "doc_id") -> Column:
 def word_count_line() -> Column:
     """Word-count line: ``word<TAB>n`` (the empty word gives a line starting with the tab)."""
     return F.concat(F.col("word"), F.lit("\t"), F.col("n").cast("string"))
+
+
+def with_document_length(counts: DataFrame, doc_keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Term counts with their document's total kept occurrences attached (as doc_length)."""
+    return counts.join(document_lengths(counts, list(doc_keys)), list(doc_keys), "inner")
+
+
+def with_document_frequency(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows with their term's document frequency attached (as doc_freq; zero counts do not count)."""
+    return df.join(document_frequencies(df, by), [*by, "term"], "inner")
+
+
+def format_report(scores: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The report as (key, value): ``term@doc`` and ``[df/N , count/length , score]``."""
+    key = F.concat(F.col("term"), F.lit("@"), F.col(doc_id).cast("string"))
+    value = F.concat(F.lit("["), F.col("doc_freq").cast("string"), F.lit("/"), F.col("n_docs").cast("string"),
+                     F.lit(" , "), F.col("term_count").cast("string"), F.lit("/"),
+                     F.col("doc_length").cast("string"), F.lit(" , "), format_score("tfidf"), F.lit("]"))
+    return scores.select(key.alias("key"), value.alias("value"))

@@ -129,3 +129,21 @@ def test_sorted_export_reads_back_in_order(spark, scratch):
     ordered = [r.line for r in sorted(rows, key=lambda r: (r.file_index, r.line.encode()))]
     assert ordered == [f"w{i:04d}\t{i}" for i in range(300)]
     assert {r.file_index for r in rows} <= set(range(8))
+
+
+def test_saved_stage_readers_round_trip_odd_names(spark, scratch):
+    from lexiflow.operators import counts, scoring
+    from lexiflow.sources import saved, sinks
+    # Made-up document names holding '@', '=', spaces and non-ASCII letters.
+    corpus = spark.createDataFrame([("p+q@r=s.txt", "alpha beta alpha"), ("Mün ster.txt", "beta gamma")],
+                                   "doc_id string, text string")
+    tc = counts.term_counts(corpus)
+    sinks.write_term_counts(tc, os.path.join(scratch, "tc"))
+    back = saved.read_term_counts(spark, os.path.join(scratch, "tc"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in tc.collect())
+    tf = scoring.with_document_length(tc)
+    sinks.write_term_freqs(tf, os.path.join(scratch, "tf"))
+    back = saved.read_term_freqs(spark, os.path.join(scratch, "tf"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in tf.select(*back.columns).collect())
+    kv = scoring.format_report(scoring.score_term_counts(tc, 2)).collect()
+    assert {r.key for r in kv} == {"alpha@p+q@r=s.txt", "beta@p+q@r=s.txt", "beta@Mün ster.txt", "gamma@Mün ster.txt"}
