@@ -122,3 +122,28 @@ SELECT list_name, count(*)::BIGINT AS n_entries,
               'who', 'will', 'with', 'www')))::BIGINT AS n_without_effect
 FROM n GROUP BY list_name
 """
+
+
+def documents_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document entries per language tag, the tag trimmed and lowercased ('unknown' when missing).
+
+    Uploaders type the tag freely ('EN', ' en ', null), so the raw values
+    split one language over many spellings; this is the cleaned breakdown.
+    """
+    entries = cp.document_entries(Inputs(spark, tables_dir).files.select("file_id", "path", "collection", "lang",
+                                                                         "size_bytes"))
+    raw = F.lower(F.regexp_replace(F.col("lang"), r"^\s+|\s+$", ""))
+    tag = F.when(raw.isNull() | (raw == ""), F.lit("unknown")).otherwise(raw)
+    return entries.withColumn("lang_tag", tag).groupBy("lang_tag").agg(
+        F.count("*").cast("bigint").alias("n_entries"),
+        F.count_distinct("doc_id").cast("bigint").alias("n_documents"),
+        F.sum("size_bytes").cast("bigint").alias("total_bytes"))
+
+
+DOCUMENTS_BY_LANGUAGE_SQL = q.with_ctes(q.DOC_ENTRIES) + r"""
+SELECT coalesce(nullif(lower(trim(f.lang, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), ''),
+                'unknown') AS lang_tag,
+       count(*)::BIGINT AS n_entries, count(DISTINCT e.doc_id)::BIGINT AS n_documents,
+       sum(f.size_bytes)::BIGINT AS total_bytes
+FROM doc_entries e JOIN text_files f USING (file_id) GROUP BY 1
+"""

@@ -31,8 +31,9 @@ def is_document_name(name: str | Column) -> Column:
 
 
 def document_entries(files: DataFrame) -> DataFrame:
-    """Listing rows that are documents: file_id, doc_id, collection, path."""
-    named = files.select("file_id", "path", "collection", base_name("path").alias("doc_id"))
+    """Listing rows that are documents: file_id, path, collection, doc_id and any other listing columns."""
+    extra = [c for c in files.columns if c not in ("file_id", "path", "collection")]
+    named = files.select("file_id", "path", "collection", base_name("path").alias("doc_id"), *extra)
     return named.where(is_document_name("doc_id"))
 
 
