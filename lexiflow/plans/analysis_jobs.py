@@ -16,7 +16,6 @@ from lexiflow.operators import tokens as tk
 from lexiflow.plans import corpus_sql as q
 from lexiflow.plans.inputs import Inputs
 from lexiflow.plans.term_jobs import TFIDF_SQL, tfidf
-from lexiflow.plans.word_jobs import WORD_COUNT_SQL
 from lexiflow.sources import corpus as cp
 
 

@@ -90,3 +90,16 @@ def test_stream_ingest_writes_each_line_once(spark, small_tables, scratch):
     q = quarantine.read()
     assert q.where(F.col("reason").isNull()).count() == 0
     assert got.count() + q.count() == t.lines.select("line_id").distinct().count()
+
+
+def test_ingest_rerun_adds_nothing(spark, small_tables, scratch):
+    from lexiflow.plans import ingest
+    t = Inputs(spark, small_tables)
+    clean, quarantine = os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
+    ingest.ingest_lines(t.lines, t.files, clean, quarantine)
+    first = rows(ingest.read_clean(spark, clean))
+    n_quarantined = spark.read.parquet(quarantine).count()
+    ingest.ingest_lines(t.lines, t.files, clean, quarantine)
+    assert rows(ingest.read_clean(spark, clean)) == first
+    assert spark.read.parquet(quarantine).count() == n_quarantined
+    assert len(first) == len({r[0] for r in first})
