@@ -9,6 +9,8 @@ taken from the listing before any tokenising.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,13 +187,17 @@ SELECT doc_id, term, term_count, doc_length, doc_freq, n_docs,
        (term_count / doc_length) * log10(n_docs / doc_freq) AS tfidf FROM s
 """
 
-AS_OF = "2026-03-15 00:00:00"
+AS_OF = datetime(2026, 3, 15, tzinfo=timezone.utc)
+
 
+def tfidf_as_of_time(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Scores of the corpus as it stood at the instant ``as_of``: only earlier lines count.
 
-def tfidf_as_of_time(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Scores of the corpus as it stood at ``as_of`` (UTC): only earlier lines count."""
+    The instant is passed as epoch microseconds, so the session time zone cannot shift it.
+    """
     t = Inputs(spark, tables_dir)
-    lines = t.corpus.where(F.col("written_at") < F.to_timestamp(F.lit(as_of)))
+    cutoff = F.timestamp_micros(F.lit(int(as_of.timestamp() * 1_000_000)))
+    lines = t.corpus.where(F.col("written_at") < cutoff)
     scored = scoring.score_term_counts(counts.term_counts(lines), t.corpus_size)
     return scored.select("doc_id", "term", "term_count", "doc_length", "doc_freq", "n_docs", "tfidf")
 

@@ -18,3 +18,16 @@ def test_tfidf_plan_has_no_python_and_counts_partially(spark, small_tables):
     plan = plan_of(term_jobs.tfidf(spark, small_tables))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "partial_count" in plan
+
+
+def test_time_cutoffs_ignore_the_session_time_zone(spark, small_tables):
+    from lexiflow.plans import stream_jobs
+    from oracle import assert_same_rows
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(term_jobs.tfidf_as_of_time(spark, small_tables), term_jobs.TFIDF_AS_OF_TIME_SQL, small_tables)
+        assert_same_rows(stream_jobs.stream_daily_word_counts(spark, small_tables),
+                         stream_jobs.STREAM_DAILY_WORD_COUNTS_SQL, small_tables)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
