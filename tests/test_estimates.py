@@ -100,3 +100,13 @@ def test_plsa_separates_topics_and_normalises(spark):
     assert len({top[f"d{i}"] for i in range(3)}) == 1 and top["d0"] != top["d3"]
     weights = [r.weights for r in terms.collect()]
     assert all(abs(sum(w[z] for w in weights) - 1.0) < 1e-9 for z in range(2))
+
+
+def test_topic_classifier_held_out_accuracy(spark, data_root):
+    from collections import Counter
+
+    from lexiflow.plans import ml_jobs
+    rows = ml_jobs.topic_classifier_naive_bayes(spark, os.path.join(data_root, "sf0.01")).collect()
+    accuracy = sum(r.label == r.predicted for r in rows) / len(rows)
+    majority = Counter(r.label for r in rows).most_common(1)[0][1] / len(rows)
+    assert len(rows) >= 20 and accuracy >= 0.8 and accuracy > majority
