@@ -31,3 +31,15 @@ def test_time_cutoffs_ignore_the_session_time_zone(spark, small_tables):
                          stream_jobs.STREAM_DAILY_WORD_COUNTS_SQL, small_tables)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_tables):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in term_jobs.tfidf_report(spark, small_tables).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
