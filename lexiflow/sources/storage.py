@@ -1,7 +1,8 @@
 """Small file-system checks through the Hadoop FileSystem the session already uses.
 
-Only existence checks, listings of job-owned folders and removal of folders a
-job created in the same run are offered; nothing here touches input paths.
+Only existence checks, path comparisons, listings of job-owned folders and
+empty marker files are offered: nothing here deletes, and nothing touches input
+paths.
 """
 
 from __future__ import annotations
@@ -44,13 +45,6 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Recursively removes a folder this job created earlier in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
