@@ -34,7 +34,7 @@ TERM_SHAPE = r"^[a-z][a-z0-9]*$"
 # Minimum length of a kept term.
 DEFAULT_MIN_TERM_LENGTH = 3
 
-# The scoring job's default stop list, in the order the original job lists it.
+# The scoring job's default stop list (35 entries).
 # 'I' can never match a lowercased term; the short entries already fail the
 # minimum length but are kept because the length is a parameter.
 DEFAULT_STOP_WORDS = (

@@ -3,7 +3,7 @@
 A *document* is named by the base name of a listed path (the text after its last
 ``/``).  Entries whose base name starts with ``.`` or ``_`` (hidden files,
 ``_SUCCESS`` markers) are not documents.  Entries that share a base name, in any
-folder, form one document, exactly as the original file-based job merged them.
+folder, form one document, exactly as a corpus read from files merges them.
 Empty files are documents with no lines.  A line belongs to a document through
 its ``file_id``; lines repeating a ``line_id`` are re-deliveries of one line and
 count once.  Lines of non-document entries, or of files missing from the
