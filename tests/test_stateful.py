@@ -103,3 +103,17 @@ def test_ingest_rerun_adds_nothing(spark, small_tables, scratch):
     assert rows(ingest.read_clean(spark, clean)) == first
     assert spark.read.parquet(quarantine).count() == n_quarantined
     assert len(first) == len({r[0] for r in first})
+
+
+def test_stream_tfidf_over_several_epochs_and_a_restart(spark, small_tables, scratch):
+    from lexiflow.plans import stream_jobs
+    from oracle import assert_same_rows
+    parts = split_lines_by_batch(small_tables, os.path.join(scratch, "parts"), groups=6)
+    t = Inputs(spark, small_tables)
+    state = os.path.join(scratch, "tfidf-state")
+    first = document_line_stream(line_stream(spark, parts, "text_lines-00[012].parquet", 1), t.files)
+    jobs.tfidf_snapshots(first, t.corpus_size, state)
+    rest = document_line_stream(line_stream(spark, parts, "text_lines-*.parquet", 1), t.files)
+    table = jobs.tfidf_snapshots(rest, t.corpus_size, state)
+    assert table.last_batch() == 5
+    assert_same_rows(table.read(), stream_jobs.STREAM_TFIDF_SQL, small_tables)
