@@ -1,0 +1,63 @@
+"""Command line for the file-based jobs, for use with ``spark-submit`` or ``python -m lexiflow``.
+
+    lexiflow wordcount IN OUT [--overwrite] [--num-files N]
+    lexiflow tfidf IN OUT [--overwrite] [--num-files N]
+    lexiflow stage1 IN OUT | stage2 IN OUT | stage3 IN OUT --n-docs N
+
+IN is a text file, folder or glob; every listed file is one document.
+Outputs are folders of sorted ``key<TAB>value`` text files.
+"""
+
+from __future__ import annotations
+
+import argparse
+import json
+import sys
+
+from pyspark.sql import SparkSession
+
+from lexiflow.plans import pipelines
+from lexiflow.sources import files
+
+
+def _parser() -> argparse.ArgumentParser:
+    p = argparse.ArgumentParser(prog="lexiflow", description="Word counts and TF-IDF over text files.")
+    sub = p.add_subparsers(dest="command", required=True)
+    for name, text in [("wordcount", "count cleaned words"), ("tfidf", "score every (document, term) pair"),
+                       ("stage1", "save term counts"), ("stage2", "save term frequencies from stage one"),
+                       ("stage3", "score saved term frequencies")]:
+        c = sub.add_parser(name, help=text)
+        c.add_argument("input")
+        c.add_argument("output")
+        c.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
+        c.add_argument("--num-files", type=int, default=None, help="number of output files")
+        if name == "stage3":
+            c.add_argument("--n-docs", type=int, required=True, help="corpus size (documents)")
+    return p
+
+
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = _parser().parse_args(argv)
+    spark = spark or SparkSession.builder.appName(f"lexiflow-{args.command}").getOrCreate()
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    src = [args.input]
+    if args.command == "wordcount":
+        counters = pipelines.run_word_count(files.read_lines(spark, args.input), args.output, mode=mode,
+                                            num_files=args.num_files, sources=src)
+        print(json.dumps(counters))
+    elif args.command == "tfidf":
+        pipelines.run_tfidf(files.read_corpus(spark, args.input), args.output, mode=mode,
+                            num_files=args.num_files, sources=src)
+    elif args.command == "stage1":
+        pipelines.run_term_counts(files.read_corpus(spark, args.input), args.output, mode=mode,
+                                  num_files=args.num_files, sources=src)
+    elif args.command == "stage2":
+        pipelines.run_term_freqs(spark, args.input, args.output, mode=mode, num_files=args.num_files)
+    else:
+        pipelines.run_scoring(spark, args.input, args.output, args.n_docs,
+                              mode="overwrite", num_files=args.num_files)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

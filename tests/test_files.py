@@ -147,3 +147,18 @@ def test_saved_stage_readers_round_trip_odd_names(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in tf.select(*back.columns).collect())
     kv = scoring.format_report(scoring.score_term_counts(tc, 2)).collect()
     assert {r.key for r in kv} == {"alpha@p+q@r=s.txt", "beta@p+q@r=s.txt", "beta@Mün ster.txt", "gamma@Mün ster.txt"}
+
+
+def test_command_line_runs_the_file_jobs(spark, scratch, capsys):
+    from lexiflow import cli
+    src = write_corpus(os.path.join(scratch, "in"))
+    assert cli.main(["wordcount", src, os.path.join(scratch, "wc")], spark=spark) == 0
+    assert '"unchanged"' in capsys.readouterr().out
+    cli.main(["tfidf", src, os.path.join(scratch, "tfidf")], spark=spark)
+    assert read_report(os.path.join(scratch, "tfidf")) == REPORT
+    cli.main(["stage1", src, os.path.join(scratch, "s1")], spark=spark)
+    cli.main(["stage2", os.path.join(scratch, "s1"), os.path.join(scratch, "s2")], spark=spark)
+    cli.main(["stage3", os.path.join(scratch, "s2"), os.path.join(scratch, "s3"), "--n-docs", "4"], spark=spark)
+    assert read_report(os.path.join(scratch, "s3")) == REPORT
+    with pytest.raises(Exception):
+        cli.main(["tfidf", src, os.path.join(scratch, "tfidf")], spark=spark)
