@@ -1,3 +1,5 @@
+"""``python -m lexiflow``: the command line of the file-based jobs."""
+
 import sys
 
 from lexiflow.cli import main
