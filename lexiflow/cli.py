@@ -3,8 +3,10 @@
     lexiflow wordcount IN OUT [--overwrite] [--num-files N]
     lexiflow tfidf IN OUT [--overwrite] [--num-files N]
     lexiflow stage1 IN OUT | stage2 IN OUT | stage3 IN OUT --n-docs N
+    lexiflow wordcount-tables TABLES OUT | tfidf-tables TABLES OUT
 
-IN is a text file, folder or glob; every listed file is one document.
+IN is a text file, folder or glob; every listed file is one document.  TABLES
+is a folder holding text_files.parquet and text_lines.parquet.
 Outputs are folders of sorted ``key<TAB>value`` text files.
 """
 
@@ -25,7 +27,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     for name, text in [("wordcount", "count cleaned words"), ("tfidf", "score every (document, term) pair"),
                        ("stage1", "save term counts"), ("stage2", "save term frequencies from stage one"),
-                       ("stage3", "score saved term frequencies")]:
+                       ("stage3", "score saved term frequencies"),
+                       ("wordcount-tables", "count cleaned words of the corpus tables"),
+                       ("tfidf-tables", "score the corpus tables")]:
         c = sub.add_parser(name, help=text)
         c.add_argument("input")
         c.add_argument("output")
@@ -51,6 +55,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "stage1":
         pipelines.run_term_counts(files.read_corpus(spark, args.input), args.output, mode=mode,
                                   num_files=args.num_files, sources=src)
+    elif args.command == "wordcount-tables":
+        print(json.dumps(pipelines.run_word_count_tables(spark, args.input, args.output, mode, args.num_files)))
+    elif args.command == "tfidf-tables":
+        pipelines.run_tfidf_tables(spark, args.input, args.output, mode, args.num_files)
     elif args.command == "stage2":
         pipelines.run_term_freqs(spark, args.input, args.output, mode=mode, num_files=args.num_files)
     else:

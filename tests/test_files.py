@@ -162,3 +162,21 @@ def test_command_line_runs_the_file_jobs(spark, scratch, capsys):
     assert read_report(os.path.join(scratch, "s3")) == REPORT
     with pytest.raises(Exception):
         cli.main(["tfidf", src, os.path.join(scratch, "tfidf")], spark=spark)
+
+
+def test_table_jobs_write_the_numbered_reports(spark, small_tables, scratch):
+    from lexiflow import cli
+    from lexiflow.operators import counts
+    from lexiflow.plans import term_jobs, word_jobs
+    from lexiflow.plans.inputs import Inputs
+    wc, tf = os.path.join(scratch, "wc"), os.path.join(scratch, "tf")
+    cli.main(["wordcount-tables", small_tables, wc, "--num-files", "3"], spark=spark)
+    cli.main(["tfidf-tables", small_tables, tf], spark=spark)
+    want_wc = [r.line for r in word_jobs.word_count_report(spark, small_tables).orderBy("position").collect()]
+    want_tf = [r.line for r in term_jobs.tfidf_report(spark, small_tables).orderBy("position").collect()]
+    assert read_report(wc) == want_wc
+    assert read_report(tf) == want_tf
+    c = counts.token_counters(Inputs(spark, small_tables).corpus).first()
+    from lexiflow.plans import pipelines
+    got = pipelines.run_word_count_tables(spark, small_tables, wc, mode="overwrite")
+    assert got == {"unchanged": c.unchanged, "modified": c.modified}
