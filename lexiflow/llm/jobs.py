@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import exact_dedup, secret_scan
+from lexiflow.llm import exact_dedup, near_dedup, repeated_passages, secret_scan
 from lexiflow.session import run_folder
 
 
@@ -28,3 +28,15 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words and more that an earlier document holds."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs, directly or over others."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_dedup.near_groups(docs, shingle=2, percent=80)
