@@ -78,10 +78,13 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``mark_duplicates`` keeps, with all their columns."""
-    kept = mark_duplicates(docs, id_column, text_column).where("kept").select("doc_id", "text_sha256", "n_points")
-    kept = kept.toDF("kept_id", "kept_sha256", "kept_points")
+    """The rows of ``docs`` that ``mark_duplicates`` keeps, with all their columns; of repeated rows one stays."""
+    marked = mark_duplicates(docs, id_column, text_column)
+    kept = marked.where("kept").select("doc_id", "text_sha256", "n_points").toDF("kept_id", "kept_sha256", "kept_points")
     same = (F.sha2(without_spaces(F.col(text_column)), 256) == F.col("kept_sha256")) \
         & F.col(id_column).eqNullSafe(F.col("kept_id")) \
         & (F.length(F.coalesce(text_column, F.lit(""))) == F.col("kept_points"))
-    return docs.join(kept, same, "left_semi").distinct()
+    found = docs.join(kept, same, "left_semi")
+    # Only rows that repeat id and text can both match; without any, the texts needn't be compared once more.
+    repeats = marked.groupBy("doc_id", "text_sha256", "n_points").count().where("count > 1")
+    return found if repeats.isEmpty() else found.distinct()

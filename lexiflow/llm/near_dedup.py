@@ -27,9 +27,9 @@ BANDS, BAND_WIDTH = 36, 6
 #: Pairs whose signatures agree in fewer coordinates than this share can't reach a similarity of 0.8 (7 deviations off).
 SKETCH_MARGIN = 0.18
 
-_PRINTS = "doc_id long, n_shingles long, key_a long, key_b long, sketch binary, bands array<long>"
-_PRINTS_ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key_a", pa.int64()),
-                           ("key_b", pa.int64()), ("sketch", pa.binary()), ("bands", pa.list_(pa.int64()))])
+_PRINTS = "doc_id long, text_hash long, n_shingles long, key_a long, key_b long, sketch binary, bands array<long>"
+_PRINTS_ARROW = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
+                           ("key_a", pa.int64()), ("key_b", pa.int64()), ("sketch", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -84,7 +84,7 @@ def _fingerprints(size: int):
                 for place, i in enumerate(full):
                     sketches[i], bands[i] = sketch[place].tobytes(), key[place].view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                docs["doc_id"], pa.array(counts), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
+                docs["doc_id"], docs["text_hash"], pa.array(counts), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
                 pa.array(sketches, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], schema=_PRINTS_ARROW)
     return make
 
@@ -124,7 +124,7 @@ def _confirmed(percent: int):
 
 def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+    """One row per document: ``doc_id, n_shingles, component_id, kept, text_hash``, the last an xxhash64 of the text.
 
     Two documents are linked when the Jaccard similarity of their shingle sets is at least ``percent`` hundredths.
     ``component_id`` is the smallest id reachable over links, and the document with that id is kept.  A text without
@@ -141,7 +141,7 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    prints = written(texts.mapInArrow(_fingerprints(shingle), _PRINTS), "prints")
+    prints = written(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_fingerprints(shingle), _PRINTS), "prints")
     key = ["n_shingles", "key_a", "key_b"]
     classes = written(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
                       .agg(F.min("doc_id").alias("reader"), F.first("sketch").alias("sketch"),
@@ -187,13 +187,18 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     least = written(named.groupBy("group").agg(F.min("reader").alias("component_id")), "least")
     named = written(named.join(least, "group").select(*key, "component_id"), "named")
     return (prints.join(named, key, "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "n_shingles",
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "text_hash")
+            .select("doc_id", "n_shingles", "component_id",
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``near_groups`` keeps, with all their columns; repeated rows become one."""
-    dropped = near_groups(docs, shingle, percent, id_column, text_column).where("not kept")
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col(id_column) == F.col("dropped_id"), "left_anti").distinct()
+    groups = near_groups(docs, shingle, percent, id_column, text_column)
+    dropped = groups.where("not kept").select("doc_id", "text_hash").distinct().toDF("dropped_id", "dropped_hash")
+    found = docs.join(dropped, (F.col(id_column) == F.col("dropped_id"))
+                      & (F.xxhash64(text_column) == F.col("dropped_hash")), "left_anti")
+    repeats = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
+    return found if repeats.isEmpty() else found.distinct()
