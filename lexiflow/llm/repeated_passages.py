@@ -155,7 +155,7 @@ def _members(codes: pa.Array, hashes: np.ndarray, text_of: np.ndarray) -> np.nda
 def _extended(window: int, block: int, buckets: int):
     """The whole windows around the anchors that were hit, as index and as probes."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in slices(batches):
+        for docs in slices(batch.filter(batch["codes"].is_valid()) for batch in batches):
             ids, words = docs["doc_id"].to_numpy(), split_words(docs["text"])
             hashes, text_of, first = _runs(words, block)
             near = np.zeros(len(words.hashes) + 1, np.int64)
@@ -224,9 +224,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return found.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"))
 
     def beside(found: DataFrame) -> DataFrame:
+        """All texts with what was found for them; both uses share one shuffle of the texts."""
         return texts.join(found.hint("shuffle_hash"), "doc_id", "left")
 
     hits = answered(named.mapInArrow(_anchors(block, buckets), _PACKED), wide=False)
-    around = beside(hits).where("codes is not null").mapInArrow(_extended(window, block, buckets), _PACKED)
+    around = beside(hits).mapInArrow(_extended(window, block, buckets), _PACKED)
     return beside(answered(around, wide=True)).mapInArrow(
         _cut(window), "doc_id long, kept_text string, n_words long, n_removed long, kept_sha256 string")
