@@ -148,8 +148,10 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
                            F.first("bands").alias("bands"))
                       .withColumn("node", F.monotonically_increasing_id()), "classes")
     members = classes.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("n"))
-    pivots = written(members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-                     .where("size > 1").select("bucket", "pivot"), "pivots")
+    # Each bucket orders the nodes in its own way, so one document meets another pivot in each of its buckets.
+    salt = F.xxhash64("bucket")
+    pivots = members.groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(salt)).alias("least"), F.count("*").alias("size"))
+    pivots = written(pivots.where("size > 1").select("bucket", F.col("least").bitwiseXOR(salt).alias("pivot")), "pivots")
     members = written(members.join(pivots, "bucket"), "members")
     sketches = classes.select("node", "n_shingles", "sketch")
 
