@@ -16,8 +16,7 @@ from lexiflow.session import run_folder
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents that the classifier, learnt from the labelled ones, rejects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").selectExpr("doc_id", "quality as label")
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
-    return quality.keep(docs, model)
+    return quality.keep(docs, quality.train(quality.with_labels(docs, labels)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = quality.train(docs.join(labels.where(~held_out), "doc_id").select("text", "label"))
+    model = quality.train(quality.with_labels(docs, labels.where(~held_out)))
     scored = quality.score(docs, model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -108,6 +108,18 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, co
     return weights, bias
 
 
+#: Labels up to this number are sent to every executor, about 16 bytes each; more are joined by a shuffle.
+MOST_SENT_LABELS = 2_000_000
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``text, label`` of the documents that ``labels`` (``doc_id, label``) names, without moving texts if it can."""
+    labels = labels.select(F.col("doc_id").alias("labelled_id"), "label")
+    if labels.count() <= MOST_SENT_LABELS:
+        labels = F.broadcast(labels)
+    return docs.join(labels, F.col(id_column) == F.col("labelled_id")).select(F.col(text_column).alias("text"), "label")
+
+
 def train(labelled: DataFrame, sample: int = 3000, smoothing: float = 1.0) -> Model:
     """Learns from ``text, label`` with labels 0 and 1; other labels are left out.
 

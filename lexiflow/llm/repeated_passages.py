@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.words import Words, runs_of, slices, split_words
+from lexiflow.llm.words import Words, mix, runs_of, slices, split_words
 
 WINDOW = 50
 
@@ -29,6 +29,10 @@ _PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("print
                            ("docs", pa.binary()), ("counts", pa.binary())])
 _FOUND = "doc_id long, codes binary"
 _FOUND_ARROW = pa.schema([("doc_id", pa.int64()), ("codes", pa.binary())])
+_ANSWER = "slot int, docs binary, codes binary"
+_ANSWER_ARROW = pa.schema([("slot", pa.int32()), ("docs", pa.binary()), ("codes", pa.binary())])
+#: Text that shares one packed row for each bucket.
+_PACK_BYTES = 2 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -69,7 +73,7 @@ def _runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _anchors(block: int, buckets: int):
     """Index blocks and rolling probes of each document."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in slices(batches):
+        for docs in slices(batches, most=_PACK_BYTES):
             ids, words = docs["doc_id"].to_numpy(), split_words(docs["text"])
             hashes, text_of, first = _runs(words, block)
             fixed = (first - words.first[text_of]) % block == 0
@@ -94,15 +98,40 @@ def _smallest(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     return hashes[fresh], docs[fresh]
 
 
-def _by_document(docs: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs, kind="stable")
-    docs, codes = docs[order], codes[order]
-    cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(docs[cuts]), pa.array(
-        [part.tobytes() for part in np.split(codes, cuts[1:])] if len(cuts) else [], pa.binary())], schema=_FOUND_ARROW)
+def _by_slot(docs: np.ndarray, codes: np.ndarray, slots: int) -> pa.RecordBatch:
+    """Packs what was found for many documents into one row for each slot of documents."""
+    slot = (mix(docs.astype(np.uint64)) % np.uint64(slots)).astype(np.int32)
+    order = np.lexsort((docs, slot))
+    slot, docs, codes = slot[order], docs[order], codes[order]
+    cuts = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
+    return pa.RecordBatch.from_arrays([pa.array(slot[cuts]), *(
+        pa.array([part.tobytes() for part in np.split(column, cuts[1:])], pa.binary()) for column in (docs, codes))],
+        schema=_ANSWER_ARROW)
+
+
+def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document from the rows of its slot, which follow each other."""
+    def flush(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        docs, codes = (np.concatenate(column) for column in zip(*parts))
+        order = np.argsort(docs, kind="stable")
+        docs, codes = docs[order], codes[order]
+        cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+        return pa.RecordBatch.from_arrays([pa.array(docs[cuts]), pa.array(
+            [part.tobytes() for part in np.split(codes, cuts[1:])], pa.binary())], schema=_FOUND_ARROW)
+
+    current, parts = None, []
+    for batch in batches:
+        for slot, docs, codes in zip(*(batch[name] for name in _ANSWER_ARROW.names)):
+            if slot != current and parts:
+                yield flush(parts)
+                parts = []
+            current = slot
+            parts.append((np.frombuffer(docs.as_buffer(), np.int64), np.frombuffer(codes.as_buffer(), np.uint64)))
+    if parts:
+        yield flush(parts)
 
 
-def _answers(wide: bool):
+def _answers(wide: bool, slots: int):
     """For each document its hashes that an earlier one holds; without ``wide`` also those of that earlier one.
 
     Within a partition the index rows of a bucket come before its probes, so only the index of one bucket is held.
@@ -133,11 +162,11 @@ def _answers(wide: bool):
                 used = np.unique(place[hit])
                 out.append((index[1][used], index[0][used].astype(np.uint64) | np.uint64(bucket << 32)))
             size += len(codes)
-            if size > 200_000:
-                yield _by_document(*(np.concatenate(column) for column in zip(*out)))
+            if size > 1_000_000:
+                yield _by_slot(*(np.concatenate(column) for column in zip(*out)), slots)
                 out, size = [], 0
         if out:
-            yield _by_document(*(np.concatenate(column) for column in zip(*out)))
+            yield _by_slot(*(np.concatenate(column) for column in zip(*out)), slots)
     return answer
 
 
@@ -145,9 +174,9 @@ def _members(codes: pa.Array, hashes: np.ndarray, text_of: np.ndarray) -> np.nda
     """Which hashes are among the codes found for their own text."""
     found = np.zeros(len(hashes), bool)
     bounds = np.searchsorted(text_of, np.arange(len(codes) + 1))
-    for i, lists in enumerate(codes):
-        if lists.is_valid and len(lists) and bounds[i] < bounds[i + 1]:
-            known = np.concatenate([np.frombuffer(part.as_buffer(), np.uint64) for part in lists.values])
+    for i, own in enumerate(codes):
+        if own.is_valid and bounds[i] < bounds[i + 1]:
+            known = np.frombuffer(own.as_buffer(), np.uint64)
             found[bounds[i]:bounds[i + 1]] = np.isin(hashes[bounds[i]:bounds[i + 1]], known)
     return found
 
@@ -220,8 +249,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def answered(packed: DataFrame, wide: bool) -> DataFrame:
         dealt = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket", "kind")
-        found = dealt.mapInArrow(_answers(wide), _FOUND)
-        return found.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"))
+        found = dealt.mapInArrow(_answers(wide, buckets), _ANSWER)
+        return found.repartition(buckets, "slot").sortWithinPartitions("slot").mapInArrow(_by_document, _FOUND)
 
     def beside(found: DataFrame) -> DataFrame:
         """All texts with what was found for them; both uses share one shuffle of the texts."""

@@ -9,6 +9,7 @@ them.  The rank within a run settles which piece gets which gap, and the gaps ar
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
@@ -48,11 +49,11 @@ class CachedTokenizer:
         new = [word for word in dict.fromkeys(words) if word not in self.places]
         if new:
             found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            ids = [np.array(one.ids, np.uint32) for one in found]
+            ids = [one.ids for one in found]
             begins = self.used + np.cumsum([len(one) for one in ids])
             if begins[-1] > len(self.ids):
                 self.ids = np.resize(self.ids, 2 * int(begins[-1]))
-            self.ids[self.used:begins[-1]] = np.concatenate(ids)
+            self.ids[self.used:begins[-1]] = [number for one in ids for number in one]
             self.places.update(zip(new, range(len(self.begins) - 1, len(self.begins) - 1 + len(new))))
             self.begins, self.used = np.append(self.begins, begins), int(begins[-1])
         places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
@@ -62,6 +63,16 @@ class CachedTokenizer:
         return self.ids[shifts + np.arange(len(shifts))], counts
 
 
+#: Where a letter meets a punctuation mark other than an apostrophe; the tokenizer splits there too.
+_SEAM = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:-@\[-`{-~])")
+
+
+def _words(text: str | None) -> list[bytes]:
+    """The words of a text, without their closing marks, so that fewer of them differ."""
+    data = (text or "").encode()
+    return (data if b"<|" in data else _SEAM.sub(b" ", data)).split()  # "<|" may open a special token
+
+
 _tokenizers: dict[str, CachedTokenizer] = {}
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -73,7 +84,7 @@ def _pieces(definition, capacity: int, keep_ids: bool):
         text = definition.value
         tokenizer = _tokenizers.get(text) or _tokenizers.setdefault(text, CachedTokenizer(text))
         for docs in slices(batches):
-            words = [(value.as_py() or "").encode().split() for value in docs["text"]]
+            words = [_words(text) for text in docs["text"].to_pylist()]
             ids, counts = tokenizer.encode([word for one in words for word in one])
             ends = np.append(0, np.cumsum(counts))[np.cumsum([len(one) for one in words])]
             rows, begin = [], 0

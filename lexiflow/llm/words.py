@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FOLDED = np.arange(256)
