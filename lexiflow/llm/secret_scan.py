@@ -77,6 +77,7 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_colum
 
     ``ledger`` is a folder that later runs pass again; only texts and rule versions it lacks are scanned.  A null
     text counts as empty.  Rows may repeat, and ids may be null.
+    Rows that repeat both are each read, but the ledger gets their findings once.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -98,7 +99,7 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_colum
                                  F.when(F.array_contains("missing", rule.version), spans_of(F.col("body"), rule, rank))
                                  .alias("spans")) for rank, rule in enumerate(rules)])
     (unseen.select("blob", F.explode(results).alias("result")).where("result.spans is not null")
-     .select("blob", "result.rule", "result.spans").write.mode("append").parquet(ledger))
+     .select("blob", "result.rule", "result.spans").distinct().write.mode("append").parquet(ledger))
     found = (spark.read.parquet(ledger).where(F.col("rule").isin([rule.version for rule in rules]))
              .where(F.size("spans") > 0).select("blob", "rule", F.explode("spans").alias("span")).distinct()
              .groupBy("blob").agg(F.array_sort(F.collect_list("span")).alias("spans")))
