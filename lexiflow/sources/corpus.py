@@ -97,23 +97,18 @@ def corpus_documents(files: DataFrame, lines: DataFrame) -> DataFrame:
             .select("doc_id", "n_files", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when the scan gives fewer tasks than the cluster has cores.
-
-    A table stored as a few large row groups would otherwise be tokenised by a
-    few tasks.  Large inputs already arrive in many splits and pass through
-    untouched, so the extra shuffle is only paid where it buys parallelism.
-    Round-robin (not by document) keeps one very large document from landing
-    in a single task.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deals the rows to tasks by ``keys``, or evenly without any.
+
+    Scans are split by bytes, but a row group is read by one task, so a table of
+    few row groups would otherwise be tokenised by few tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return df.repartition(int(n), *keys)
 
 
 def documents_corpus(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """A generic (doc_id, text) table as a corpus: null ids dropped, null text empty."""
     docs = documents.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return spread(docs)
+    return spread(docs, "doc_id")

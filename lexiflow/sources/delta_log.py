@@ -8,8 +8,8 @@ batch (``combine="latest"``: rows are new values, as a streaming aggregation in
 update mode emits them); ``combine="append"`` keeps rows as written, for tables
 whose keys are unique by construction.  Any number of pending batches can be written in one
 Spark job and then committed in ascending order, so a stop leaves a clean prefix
-of committed batches and a restart resumes at the first uncommitted one; a batch
-id at or below the last committed one is skipped, so replays change nothing.
+of committed batches and a restart applies all uncommitted ones, whatever their
+ids; a batch already committed is skipped, so replays change nothing.
 Compaction folds committed batches into a new base so reads stay cheap.
 Nothing is deleted; superseded files stay until an operator prunes them.
 """
@@ -33,6 +33,11 @@ _COMMITS, _BASES = "_commits", "_bases"
 LOG_BATCH = "log_batch"
 
 
+def _written(folder: str) -> int:
+    """When an attempt or a base was begun, from its name."""
+    return int(next(part for part in folder.split("-") if len(part) > 15))
+
+
 class DeltaLogTable:
     """Rows keyed by ``keys`` with value columns, advanced one batch id at a time."""
 
@@ -59,16 +64,21 @@ class DeltaLogTable:
         commits = self._markers(_COMMITS)
         return commits[-1][0] if commits else None
 
-    def _by_attempt(self, after: int | None) -> dict[str, list[int]]:
+    def _base(self) -> tuple[int, str] | None:
+        """The newest base; it holds every batch committed before it was written, whatever its id."""
+        return max(self._markers(_BASES), key=lambda marker: _written(marker[1]), default=None)
+
+    def _by_attempt(self, base: str | None) -> dict[str, list[int]]:
+        """The batches committed after ``base`` was written, by the attempt that holds their rows."""
         groups: dict[str, list[int]] = defaultdict(list)
         for b, attempt in self._markers(_COMMITS):
-            if after is None or b > after:
+            if base is None or _written(attempt) > _written(base):
                 groups[attempt].append(b)
         return groups
 
-    def _read_part(self, kind: str, schema: T.StructType, after: int | None) -> DataFrame | None:
+    def _read_part(self, kind: str, schema: T.StructType, base: str | None) -> DataFrame | None:
         parts = []
-        for attempt, batches in self._by_attempt(after).items():
+        for attempt, batches in self._by_attempt(base).items():
             path = join_path(self.root, attempt, kind)
             if storage.exists(self.spark, path):
                 parts.append(self.spark.read.schema(schema).parquet(path).where(F.col(LOG_BATCH).isin(batches)))
@@ -87,13 +97,11 @@ class DeltaLogTable:
 
     def read(self) -> DataFrame:
         """Current rows: the latest base combined with the batches committed after it."""
-        bases = self._markers(_BASES)
-        upto = bases[-1][0] if bases else None
-        parts = []
-        if bases:
-            base = self.spark.read.schema(self.schema).parquet(join_path(self.root, bases[-1][1]))
-            parts.append(base.withColumn(LOG_BATCH, F.lit(upto).cast("bigint")))
-        rows = self._read_part("rows", self._row_schema, upto)
+        base, parts = self._base(), []
+        if base:
+            stored = self.spark.read.schema(self.schema).parquet(join_path(self.root, base[1]))
+            parts.append(stored.withColumn(LOG_BATCH, F.lit(base[0]).cast("bigint")))
+        rows = self._read_part("rows", self._row_schema, base and base[1])
         if rows is not None:
             parts.append(rows)
         if not parts:
@@ -110,8 +118,7 @@ class DeltaLogTable:
 
     def append_batches(self, rows: DataFrame, batches: Sequence[int], applied: DataFrame | None = None) -> list[int]:
         """Writes rows (keys, values, log_batch) and applied ids (line_id, log_batch), then commits."""
-        last = self.last_batch()
-        todo = sorted(b for b in set(batches) if last is None or b > last)
+        todo = sorted(set(batches) - set(self.committed_batches()))
         if not todo:
             return []
         attempt = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -126,25 +133,12 @@ class DeltaLogTable:
             storage.write_marker(self.spark, join_path(self.root, _COMMITS, f"{b:012d}__{attempt}"))
         return todo
 
-    def replace(self, snapshot: DataFrame, batch: int) -> bool:
-        """Commits a complete new content as ``batch`` (a base that supersedes all rows before it)."""
-        last = self.last_batch()
-        if last is not None and batch <= last:
-            return False
-        folder = f"base-{batch:012d}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        snapshot.select(*self.keys, *self.values).write.parquet(join_path(self.root, folder))
-        storage.write_marker(self.spark, join_path(self.root, _BASES, f"{batch:012d}__{folder}"))
-        storage.write_marker(self.spark, join_path(self.root, _COMMITS, f"{batch:012d}__{folder}"))
-        return True
-
     def compact(self, min_batches: int = 32) -> bool:
         """Folds committed batches into a new base once at least ``min_batches`` piled up."""
-        bases = self._markers(_BASES)
-        upto = bases[-1][0] if bases else None
-        pending = [b for b in self.committed_batches() if upto is None or b > upto]
-        if len(pending) < min_batches:
+        base = self._base()
+        if sum(map(len, self._by_attempt(base and base[1]).values())) < min_batches:
             return False
-        last = pending[-1]
+        last = self.committed_batches()[-1]
         folder = f"base-{last:012d}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         self.read().write.parquet(join_path(self.root, folder))
         storage.write_marker(self.spark, join_path(self.root, _BASES, f"{last:012d}__{folder}"))

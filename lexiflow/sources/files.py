@@ -1,7 +1,8 @@
 """Text collections stored as files: one document per file, named by its base name.
 
 ``spark.read.text`` already handles LF, CR and CRLF line ends and decompresses
-``.gz`` files by extension, and it skips hidden files and ``_`` markers.  Two
+``.gz`` files by extension, and it skips hidden files, ``_`` markers and the
+byte-order mark that a file starts with.  Two
 details need care: a zero-byte file yields no rows yet is still a document, and
 file names arrive percent-encoded in the file metadata.
 """
@@ -13,23 +14,15 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A byte-order mark at the start of a file's first line.
-BYTE_ORDER_MARK = "\ufeff"
-
-
 def _decoded_name(encoded: Column) -> Column:
     """Undo the percent-encoding of a file name ('+' is left literal by the encoder)."""
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _strip_bom(text: Column) -> Column:
-    return F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")
-
-
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of a file, directory or glob: one row per line in column ``text``."""
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths).select(_strip_bom(F.col("value")).alias("text"))
+    return spark.read.text(paths).select(F.col("value").alias("text"))
 
 
 def read_corpus(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -42,7 +35,7 @@ def read_corpus(spark: SparkSession, path: str | list[str]) -> DataFrame:
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.text(paths)
     lines = raw.select(_decoded_name(F.col("_metadata.file_name")).alias("doc_id"),
-                       _strip_bom(F.col("value")).alias("text"))
+                       F.col("value").alias("text"))
     # The listing is already on the driver (Spark lists files there); one name per file.
     names = sorted({unquote(f.rstrip("/").rsplit("/", 1)[-1]) for f in raw.inputFiles()})
     listed = spark.createDataFrame([(n, "") for n in names], "doc_id string, text string")

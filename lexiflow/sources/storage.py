@@ -22,6 +22,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matches(spark: SparkSession, path: str) -> list[str]:
+    """The fully qualified paths that a path or glob names now."""
+    fs, p = _fs_and_path(spark, path)
+    return [str(fs.makeQualified(s.getPath())).rstrip("/") for s in fs.globStatus(p) or []]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path (scheme and authority included)."""
     fs, p = _fs_and_path(spark, path)
@@ -35,8 +46,9 @@ def is_same_or_inside(spark: SparkSession, path: str, other: str) -> bool:
 
 
 def overlaps(spark: SparkSession, a: str, b: str) -> bool:
-    """True when one path equals or contains the other."""
-    return is_same_or_inside(spark, a, b) or is_same_or_inside(spark, b, a)
+    """True when one path equals or contains the other; globs stand for all paths they match."""
+    return any(is_same_or_inside(spark, x, y) or is_same_or_inside(spark, y, x)
+               for x in [a, *matches(spark, a)] for y in [b, *matches(spark, b)])
 
 
 def write_marker(spark: SparkSession, path: str) -> None:

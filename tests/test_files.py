@@ -149,34 +149,45 @@ def test_saved_stage_readers_round_trip_odd_names(spark, scratch):
     assert {r.key for r in kv} == {"alpha@p+q@r=s.txt", "beta@p+q@r=s.txt", "beta@Mün ster.txt", "gamma@Mün ster.txt"}
 
 
-def test_command_line_runs_the_file_jobs(spark, scratch, capsys):
-    from lexiflow import cli
+def test_file_jobs_write_the_same_report_in_one_run_and_in_stages(spark, scratch):
     src = write_corpus(os.path.join(scratch, "in"))
-    assert cli.main(["wordcount", src, os.path.join(scratch, "wc")], spark=spark) == 0
-    assert '"unchanged"' in capsys.readouterr().out
-    cli.main(["tfidf", src, os.path.join(scratch, "tfidf")], spark=spark)
-    assert read_report(os.path.join(scratch, "tfidf")) == REPORT
-    cli.main(["stage1", src, os.path.join(scratch, "s1")], spark=spark)
-    cli.main(["stage2", os.path.join(scratch, "s1"), os.path.join(scratch, "s2")], spark=spark)
-    cli.main(["stage3", os.path.join(scratch, "s2"), os.path.join(scratch, "s3"), "--n-docs", "4"], spark=spark)
-    assert read_report(os.path.join(scratch, "s3")) == REPORT
+    out = {name: os.path.join(scratch, name) for name in ("wc", "tfidf", "s1", "s2", "s3")}
+    assert pipelines.run_word_count(files.read_lines(spark, src), out["wc"], sources=[src])["unchanged"] > 0
+    pipelines.run_tfidf(files.read_corpus(spark, src), out["tfidf"], sources=[src])
+    assert read_report(out["tfidf"]) == REPORT
+    pipelines.run_term_counts(files.read_corpus(spark, src), out["s1"], sources=[src])
+    pipelines.run_term_freqs(spark, out["s1"], out["s2"])
+    pipelines.run_scoring(spark, out["s2"], out["s3"], 4)
+    assert read_report(out["s3"]) == REPORT
     with pytest.raises(Exception):
-        cli.main(["tfidf", src, os.path.join(scratch, "tfidf")], spark=spark)
+        pipelines.run_tfidf(files.read_corpus(spark, src), out["tfidf"], sources=[src])
 
 
 def test_table_jobs_write_the_numbered_reports(spark, small_tables, scratch):
-    from lexiflow import cli
     from lexiflow.operators import counts
     from lexiflow.plans import term_jobs, word_jobs
     from lexiflow.plans.inputs import Inputs
     wc, tf = os.path.join(scratch, "wc"), os.path.join(scratch, "tf")
-    cli.main(["wordcount-tables", small_tables, wc, "--num-files", "3"], spark=spark)
-    cli.main(["tfidf-tables", small_tables, tf], spark=spark)
+    pipelines.run_word_count_tables(spark, small_tables, wc, num_files=3)
+    pipelines.run_tfidf_tables(spark, small_tables, tf)
     want_wc = [r.line for r in word_jobs.word_count_report(spark, small_tables).orderBy("position").collect()]
     want_tf = [r.line for r in term_jobs.tfidf_report(spark, small_tables).orderBy("position").collect()]
     assert read_report(wc) == want_wc
     assert read_report(tf) == want_tf
     c = counts.token_counters(Inputs(spark, small_tables).corpus).first()
-    from lexiflow.plans import pipelines
     got = pipelines.run_word_count_tables(spark, small_tables, wc, mode="overwrite")
     assert got == {"unchanged": c.unchanged, "modified": c.modified}
+
+
+def test_overlap_sees_through_globs(spark, tmp_path):
+    from lexiflow.sources import storage
+    (tmp_path / "books").mkdir()
+    assert storage.overlaps(spark, f"{tmp_path}/books", f"{tmp_path}/bo*")
+    assert not storage.overlaps(spark, f"{tmp_path}/out", f"{tmp_path}/bo*")
+
+
+def test_byte_order_mark_goes_only_at_the_start_of_a_file(spark, tmp_path):
+    from lexiflow.sources import files
+    (tmp_path / "a.txt").write_bytes("﻿one\n﻿two\n".encode())
+    (tmp_path / "b.txt.gz").write_bytes(__import__("gzip").compress("﻿three\n".encode()))
+    assert sorted(r.text for r in files.read_lines(spark, str(tmp_path)).collect()) == ["one", "three", "﻿two"]

@@ -117,3 +117,33 @@ def test_stream_tfidf_over_several_epochs_and_a_restart(spark, small_tables, scr
     table = jobs.tfidf_snapshots(rest, t.corpus_size, state)
     assert table.last_batch() == 5
     assert_same_rows(table.read(), stream_jobs.STREAM_TFIDF_SQL, small_tables)
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_tables, scratch):
+    from lexiflow.plans import stream_jobs, word_jobs
+    for name in ("text_files", "text_lines"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    streamed = stream_jobs.stream_word_count(spark, scratch)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, word_jobs.word_count(spark, small_tables).collect()))
+
+
+def test_a_late_batch_with_a_lower_id_is_applied(spark, scratch):
+    from pyspark.sql import functions as F
+    from lexiflow.plans.incremental import WORD_KEYS, BatchMerger
+    from lexiflow.sources.delta_log import LOG_BATCH
+
+    def merger():
+        return BatchMerger(spark, scratch, ["word"], "n", WORD_KEYS,
+                           lambda new, by: new.groupBy(*by, "word").agg(F.count("*").alias("n")), compact_every=1)
+
+    rows = spark.createDataFrame([(1, "a", 5), (2, "a", 3)], "line_id long, word string, batch_id long")
+    assert merger().apply(rows.where("batch_id = 5")) == [5]
+    assert merger().apply(rows) == [3]
+    assert merger().apply(rows) == []
+    assert [tuple(r) for r in merger().totals().collect()] == [("a", 2)]
+
+
+def test_counts_of_nineteen_digits_are_read(spark):
+    from lexiflow.sources import saved
+    lines = spark.createDataFrame([("a\t9223372036854775807",), ("a\t9223372036854775808",)], "line string")
+    assert [r.well_formed for r in saved.parse_word_counts(lines).collect()] == [True, False]
