@@ -13,6 +13,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,30 +33,52 @@ class CachedTokenizer:
     For tokenizers that drop white space and split at it, the ids of a text are those of its words in order.
     """
 
-    def __init__(self, definition: str, most_words: int = 300_000):
+    def __init__(self, definition: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.most_words = Tokenizer.from_str(definition), most_words
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # the ids that end a word
+        if suffix:
+            self.closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._clear()
 
     def _clear(self) -> None:
         self.places: dict[bytes, int] = {}
         self.ids, self.begins, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64), 0
 
+    def _learn(self, words: list[bytes], together: bool) -> None:
+        """Adds new words.  Words of letters alone are encoded ``together`` and parted where a word ends."""
+        if together:
+            ids = [one.ids for one in self.tokenizer.encode_batch_fast(
+                [b" ".join(words[i:i + 256]).decode() for i in range(0, len(words), 256)], add_special_tokens=False)]
+            ids = np.fromiter(chain.from_iterable(ids), np.uint32)
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(words):  # some word has several parts, or the tokenizer doesn't mark ends
+                return self._learn(words, together=False)
+        else:
+            ids = [one.ids for one in self.tokenizer.encode_batch_fast([word.decode() for word in words],
+                                                                       add_special_tokens=False)]
+            ends = np.cumsum([len(one) for one in ids], dtype=np.int64)
+            ids = np.fromiter(chain.from_iterable(ids), np.uint32)
+        used = self.used + len(ids)
+        if used > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * used)
+        self.ids[self.used:used] = ids
+        self.places.update(zip(words, range(len(self.begins) - 1, len(self.begins) - 1 + len(words))))
+        self.begins, self.used = np.append(self.begins, self.used + ends), used
+
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after another, and how many each word has."""
         if len(self.places) > self.most_words:
             self._clear()
         new = [word for word in dict.fromkeys(words) if word not in self.places]
         if new:
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            ids = [one.ids for one in found]
-            begins = self.used + np.cumsum([len(one) for one in ids])
-            if begins[-1] > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * int(begins[-1]))
-            self.ids[self.used:begins[-1]] = [number for one in ids for number in one]
-            self.places.update(zip(new, range(len(self.begins) - 1, len(self.begins) - 1 + len(new))))
-            self.begins, self.used = np.append(self.begins, begins), int(begins[-1])
+            texts = [word.decode() for word in new]
+            plain = [text.isalpha() for text in texts]
+            self._learn([word for word, is_plain in zip(new, plain) if is_plain], together=True)
+            self._learn([word for word, is_plain in zip(new, plain) if not is_plain], together=False)
         places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         begins = self.begins[places]
         counts = self.begins[places + 1] - begins
