@@ -4,9 +4,9 @@ A signature takes two permutations of the 32-bit integers: one scatters the shin
 circularly by one more step for each coordinate, yields every minimum.  Bands of the signature propose pairs, and
 full shingle sets decide them.
 
-Documents with equal sets are merged first.  Within a bucket of a band each member is compared with one pivot only.
-If that leaves a bucket in several groups, the pairs across those groups follow, so groups come out as if all pairs
-had been compared, and a bucket of thousands of near copies costs one comparison per member.
+Documents with equal sets are merged first.  Within a bucket of a band each member is compared with two pivots only.
+If that leaves a bucket in several groups, the members outside its largest group are compared with all others, so
+groups come out as if all pairs had been compared, and thousands of near copies cost two comparisons per member.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from lexiflow.session import run_folder
 
 #: 36 bands of 6 coordinates miss a pair at a similarity of 0.8 with a probability of 2e-5.
 BANDS, BAND_WIDTH = 36, 6
-#: Pairs whose signatures agree in fewer coordinates than this share can't reach a similarity of 0.8 (7 deviations off).
-SKETCH_MARGIN = 0.18
+#: A similar pair's signatures agree in a share of coordinates this far below its similarity once in 100,000 pairs.
+SKETCH_MARGIN = 0.12
+#: Documents of a bucket that are compared with another such block at once.
+BLOCK = 512
 
 _PRINTS = "doc_id long, text_hash long, n_shingles long, key_a long, key_b long, sketch binary, bands array<long>"
 _PRINTS_ARROW = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
@@ -100,6 +102,29 @@ def _alike(least: float):
     return keep
 
 
+def _alike_across(least: float, percent: int):
+    """The pairs between two blocks of documents that differ in group, are near in size and agree in their sketches."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for few, many in zip(batch["few"], batch["many"]):
+                sides = []
+                for block in (few.values, many.values):
+                    fields = {block.type[i].name: values for i, values in enumerate(block.flatten())}
+                    sketch = np.frombuffer(b"".join(fields["sketch"].to_pylist()), np.uint8).reshape(len(block), -1)
+                    sides.append([*(fields[name].to_numpy() for name in ("node", "n", "group")), sketch])
+                nodes, sizes, groups, sketches = sides[1]
+                found = [np.zeros((0, 2), np.int64)]
+                for node, n, group, sketch in zip(*sides[0]):
+                    near = np.flatnonzero((groups != group) & (np.minimum(sizes, n) * 100 >= np.maximum(sizes, n) * percent))
+                    near = near[(sketches[near] == sketch).mean(axis=1) >= least]
+                    found.append(np.sort(np.column_stack([np.full(len(near), node), nodes[near]]), axis=1))
+                pairs = np.concatenate(found)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=schema)
+    return compare
+
+
 def _sets_of(size: int):
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
@@ -148,20 +173,29 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
                            F.first("bands").alias("bands"))
                       .withColumn("node", F.monotonically_increasing_id()), "classes")
     members = classes.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("n"))
-    # Each bucket orders the nodes in its own way, so one document meets another pivot in each of its buckets.
+    # Two pivots for each bucket.  The one with the most company over all its buckets is the likely source of the
+    # copies around it.  For the other each bucket orders the nodes in its own way, so documents meet many.
+    shared = written(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared")
+    members = written(members.join(shared, "bucket"), "shared-members")
+    company = written(members.groupBy("node").agg(F.sum("size").alias("company")), "company")
     salt = F.xxhash64("bucket")
-    pivots = members.groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(salt)).alias("least"), F.count("*").alias("size"))
-    pivots = written(pivots.where("size > 1").select("bucket", F.col("least").bitwiseXOR(salt).alias("pivot")), "pivots")
-    members = written(members.join(pivots, "bucket"), "members")
+    pivots = written(members.join(company, "node").groupBy("bucket").agg(
+        F.max(F.struct("company", "node"))["node"].alias("pivot"),
+        F.min(F.col("node").bitwiseXOR(salt)).bitwiseXOR(salt).alias("other")), "pivots")
+    members = written(members.drop("size").join(pivots, "bucket"), "members")
     sketches = classes.select("node", "n_shingles", "sketch")
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``a, b`` that full sets confirm."""
+    least_alike = percent / 100 - SKETCH_MARGIN
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` whose sketches agree."""
         sides = [sketches.toDF(side, f"n_{side}", f"sketch_{side}") for side in "ab"]
-        close = (pairs.distinct().join(sides[0], "a").join(sides[1], "b")
-                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                 .select("a", "b", "sketch_a", "sketch_b")
-                 .mapInArrow(_alike(percent / 100 - SKETCH_MARGIN), "a long, b long"))
+        return (pairs.distinct().join(sides[0], "a").join(sides[1], "b")
+                .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(least_alike), "a long, b long"))
+
+    def linked(close: DataFrame, name: str) -> DataFrame:
+        """The pairs ``a, b`` that full sets confirm."""
         close = written(close, f"{name}-close")
         needed = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         readers = classes.join(needed, "node").select(F.col("reader").alias("doc_id"), "node", "n_shingles", "key_a")
@@ -171,18 +205,23 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
         return written(close.join(sides[0], "a").join(sides[1], "b").select("a", "b", "set_a", "set_b")
                        .mapInArrow(_confirmed(percent), "a long, b long"), f"{name}-links")
 
-    links = linked(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")), "pivot")
+    pairs = members.select(F.explode(F.array("pivot", "other")).alias("a"), F.col("node").alias("b"))
+    links = linked(alike(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), "pivot")
     groups = smallest_reachable(links)
     placed = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     placed = written(placed.select("bucket", "node", "n", "pivot", "group"), "placed")
-    # Buckets that hold more than one group: their members may still be linked across the groups.
-    open_buckets = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
-    open_buckets = written(open_buckets.where("low < high and size > 2").select("bucket"), "open")
-    rest = placed.where("node <> pivot").join(open_buckets, "bucket", "left_semi")
-    left, right = (rest.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "group"))) for side in "ab")
-    across = left.join(right, "bucket").where(
-        (F.col("group_a") < F.col("group_b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
-    across = linked(across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "across")
+    # Buckets that hold more than one group: their members may still be linked across the groups.  All members outside
+    # the largest group are compared with the whole bucket, block by block.
+    counted = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+    open_buckets = counted.groupBy("bucket").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count("*").alias("groups"),
+                                                 F.sum("size").alias("size")).where("groups > 1 and size > 2")
+    rest = placed.where("node <> pivot").join(written(open_buckets, "open"), "bucket").join(sketches.drop("n_shingles"), "node")
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    member = F.collect_list(F.struct("node", "n", "group", "sketch"))
+    rest = written(rest.groupBy("bucket", (F.col("group") != F.col("largest")).alias("outside"), block).agg(member.alias("members")), "blocks")
+    few = rest.where("outside").select("bucket", F.col("members").alias("few"))
+    across = few.join(rest.select("bucket", F.col("members").alias("many")), "bucket").select("few", "many")
+    across = linked(across.mapInArrow(_alike_across(least_alike, percent), "a long, b long").distinct(), "across")
     if not across.isEmpty():
         groups = smallest_reachable(links.union(across))
     named = classes.join(groups, "node", "left").select(*key, "reader", F.coalesce("component", "node").alias("group"))
