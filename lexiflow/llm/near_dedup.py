@@ -24,10 +24,10 @@ from lexiflow.session import run_folder
 
 #: 36 bands of 6 coordinates miss a pair at a similarity of 0.8 with a probability of 2e-5.
 BANDS, BAND_WIDTH = 36, 6
-#: A similar pair's signatures agree in a share of coordinates this far below its similarity once in 100,000 pairs.
-SKETCH_MARGIN = 0.12
-#: Documents of a bucket that are compared with another such block at once.
-BLOCK = 512
+#: Pairs whose signatures agree in fewer coordinates than this share can't reach a similarity of 0.8 (7 deviations off).
+SKETCH_MARGIN = 0.18
+#: Shingles of the documents of a bucket that are compared with another such block at once, on average.
+BLOCK_SHINGLES = 1 << 16
 
 _PRINTS = "doc_id long, text_hash long, n_shingles long, key_a long, key_b long, sketch binary, bands array<long>"
 _PRINTS_ARROW = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
@@ -102,39 +102,44 @@ def _alike(least: float):
     return keep
 
 
-def _alike_across(least: float, percent: int):
-    """The pairs between two blocks of documents that differ in group, are near in size and agree in their sketches."""
+def _sets_of(size: int, kind: type):
+    schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
+
+    def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in slices(batches):
+            sets = [s.astype(kind).tobytes() for s in shingle_sets(docs["text"], size)]
+            yield pa.RecordBatch.from_arrays([docs["node"], pa.array(sets, pa.binary())], schema=schema)
+    return make
+
+
+def _alike_across(percent: int):
+    """The pairs between two blocks that differ in group and are similar by the lower halves of their shingle hashes.
+
+    Equal shingles have equal halves, so no similar pair is missed.
+    """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
+    def fields(block: pa.Scalar) -> list[np.ndarray]:
+        node, n, group, shingles = block.values.flatten()
+        return [node.to_numpy(), n.to_numpy(), group.to_numpy(), np.frombuffer(b"".join(shingles.to_pylist()), np.uint32)]
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for few, many in zip(batch["few"], batch["many"]):
-                sides = []
-                for block in (few.values, many.values):
-                    fields = {block.type[i].name: values for i, values in enumerate(block.flatten())}
-                    sketch = np.frombuffer(b"".join(fields["sketch"].to_pylist()), np.uint8).reshape(len(block), -1)
-                    sides.append([*(fields[name].to_numpy() for name in ("node", "n", "group")), sketch])
-                nodes, sizes, groups, sketches = sides[1]
-                found = [np.zeros((0, 2), np.int64)]
-                for node, n, group, sketch in zip(*sides[0]):
-                    near = np.flatnonzero((groups != group) & (np.minimum(sizes, n) * 100 >= np.maximum(sizes, n) * percent))
-                    near = near[(sketches[near] == sketch).mean(axis=1) >= least]
+                nodes, sizes, groups, shingles = fields(many)
+                starts, found = np.cumsum(sizes) - sizes, [np.zeros((0, 2), np.int64)]
+                few_nodes, few_sizes, few_groups, few_shingles = fields(few)
+                for node, group, own in zip(few_nodes, few_groups, np.split(few_shingles, np.cumsum(few_sizes)[:-1])):
+                    own = np.sort(own)
+                    shared = own[np.minimum(np.searchsorted(own, shingles), len(own) - 1)] == shingles
+                    common = np.add.reduceat(shared, starts, dtype=np.int64)
+                    near = np.flatnonzero((groups != group) & (100 * common >= percent * (len(own) + sizes - common)))
                     found.append(np.sort(np.column_stack([np.full(len(near), node), nodes[near]]), axis=1))
                 pairs = np.concatenate(found)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=schema)
     return compare
 
 
-def _sets_of(size: int):
-    schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
-
-    def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in slices(batches):
-            sets = [s.tobytes() for s in shingle_sets(docs["text"], size)]
-            yield pa.RecordBatch.from_arrays([docs["node"], pa.array(sets, pa.binary())], schema=schema)
-    return make
-
-
 def _confirmed(percent: int):
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,9 +174,10 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     prints = written(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_fingerprints(shingle), _PRINTS), "prints")
     key = ["n_shingles", "key_a", "key_b"]
     classes = written(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
-                      .agg(F.min("doc_id").alias("reader"), F.first("sketch").alias("sketch"),
+                      .agg(F.min(F.struct("doc_id", "text_hash")).alias("text"), F.first("sketch").alias("sketch"),
                            F.first("bands").alias("bands"))
-                      .withColumn("node", F.monotonically_increasing_id()), "classes")
+                      .select(*key, F.col("text.doc_id").alias("reader"), F.col("text.text_hash").alias("reader_hash"),
+                              "sketch", "bands", F.monotonically_increasing_id().alias("node")), "classes")
     members = classes.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("n"))
     # Two pivots for each bucket.  The one with the most company over all its buckets is the likely source of the
     # copies around it.  For the other each bucket orders the nodes in its own way, so documents meet many.
@@ -185,22 +191,24 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     members = written(members.drop("size").join(pivots, "bucket"), "members")
     sketches = classes.select("node", "n_shingles", "sketch")
 
-    least_alike = percent / 100 - SKETCH_MARGIN
-
     def alike(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose sketches agree."""
         sides = [sketches.toDF(side, f"n_{side}", f"sketch_{side}") for side in "ab"]
         return (pairs.distinct().join(sides[0], "a").join(sides[1], "b")
                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(least_alike), "a long, b long"))
+                .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(percent / 100 - SKETCH_MARGIN), "a long, b long"))
+
+    def shingles_of(nodes: DataFrame, name: str, kind: type = np.uint64) -> DataFrame:
+        """``node, shingles`` from the texts of the given nodes."""
+        readers = classes.join(nodes, "node").select("reader", "reader_hash", "node")
+        own = (F.col("doc_id") == F.col("reader")) & (F.xxhash64("text") == F.col("reader_hash"))
+        return written(texts.join(readers, own).select("node", "text").mapInArrow(
+            _sets_of(shingle, kind), "node long, shingles binary"), name)
 
     def linked(close: DataFrame, name: str) -> DataFrame:
         """The pairs ``a, b`` that full sets confirm."""
         close = written(close, f"{name}-close")
-        needed = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        readers = classes.join(needed, "node").select(F.col("reader").alias("doc_id"), "node", "n_shingles", "key_a")
-        sets = written(texts.join(readers, "doc_id").select("node", "text").mapInArrow(
-            _sets_of(shingle), "node long, shingles binary"), f"{name}-sets")
+        sets = shingles_of(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), f"{name}-sets")
         sides = [sets.toDF(side, f"set_{side}") for side in "ab"]
         return written(close.join(sides[0], "a").join(sides[1], "b").select("a", "b", "set_a", "set_b")
                        .mapInArrow(_confirmed(percent), "a long, b long"), f"{name}-links")
@@ -212,16 +220,17 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     placed = written(placed.select("bucket", "node", "n", "pivot", "group"), "placed")
     # Buckets that hold more than one group: their members may still be linked across the groups.  All members outside
     # the largest group are compared with the whole bucket, block by block.
-    counted = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+    counted = placed.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.sum("n").alias("n"))
     open_buckets = counted.groupBy("bucket").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count("*").alias("groups"),
-                                                 F.sum("size").alias("size")).where("groups > 1 and size > 2")
-    rest = placed.where("node <> pivot").join(written(open_buckets, "open"), "bucket").join(sketches.drop("n_shingles"), "node")
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")
-    member = F.collect_list(F.struct("node", "n", "group", "sketch"))
+                                                 F.sum("size").alias("size"), F.sum("n").alias("total")).where("groups > 1 and size > 2")
+    rest = placed.where("node <> pivot").join(written(open_buckets, "open"), "bucket")
+    rest = rest.join(shingles_of(rest.select("node").distinct(), "open-sets", np.uint32), "node")
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / BLOCK_SHINGLES)).alias("block")
+    member = F.collect_list(F.struct("node", "n", "group", "shingles"))
     rest = written(rest.groupBy("bucket", (F.col("group") != F.col("largest")).alias("outside"), block).agg(member.alias("members")), "blocks")
     few = rest.where("outside").select("bucket", F.col("members").alias("few"))
     across = few.join(rest.select("bucket", F.col("members").alias("many")), "bucket").select("few", "many")
-    across = linked(across.mapInArrow(_alike_across(least_alike, percent), "a long, b long").distinct(), "across")
+    across = linked(across.mapInArrow(_alike_across(percent), "a long, b long").distinct(), "across")
     if not across.isEmpty():
         groups = smallest_reachable(links.union(across))
     named = classes.join(groups, "node", "left").select(*key, "reader", F.coalesce("component", "node").alias("group"))
