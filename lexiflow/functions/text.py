@@ -79,17 +79,14 @@ def not_stop_word(term: str | Column, stop_words: Iterable[str] = DEFAULT_STOP_W
     return ~col_of(term).isin(normalized_stop_words(stop_words))
 
 
-def is_kept_term(term: str | Column, min_length: int = DEFAULT_MIN_TERM_LENGTH,
-                 stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> Column:
-    """The full term filter of the scoring job: shape, minimum length, stop list."""
-    return has_term_shape(term, min_length) & not_stop_word(term, stop_words)
-
-
-def kept_terms(text: str | Column, min_length: int = DEFAULT_MIN_TERM_LENGTH,
-               stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> Column:
-    """Array of the kept scoring terms of a line, filtered inside the array."""
-    stops = normalized_stop_words(stop_words)
-    return F.filter(raw_terms(text), lambda t: t.rlike(TERM_SHAPE) & (F.length(t) >= min_length) & ~t.isin(stops))
+def shaped_runs(text: str | Column, min_length: int = DEFAULT_MIN_TERM_LENGTH) -> Column:
+    """Array of the scoring terms of a line that have the shape of a kept term, not yet lowercased.
+
+    One pattern without array lambdas, so that it stays inside generated code.
+    """
+    rest = max(min_length, 1) - 1
+    pattern = rf"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9]{{{rest},}}+(?![A-Za-z0-9_])"
+    return F.regexp_extract_all(col_of(text), F.lit(pattern), 0)
 
 
 def normalize_stop_entry(word: str | Column) -> Column:

@@ -73,11 +73,11 @@ def kept_terms(df: DataFrame, text: str = "text", term: str = "term",
                extra_stop: DataFrame | None = None) -> DataFrame:
     """One row per kept scoring-term occurrence, the text column dropped.
 
-    The default filter runs inside the generated array, so rejected terms never
-    become rows.
+    Terms of another shape never become rows; stop words go right after.
     """
     others = [c for c in df.columns if c != text]
-    out = df.select(*others, F.explode(tx.kept_terms(text, min_length, stop_words)).alias(term))
+    runs = df.select(*others, F.explode(tx.shaped_runs(text, min_length)).alias("_run"))
+    out = runs.select(*others, F.lower("_run").alias(term)).where(tx.not_stop_word(term, stop_words))
     if extra_stop is not None:
         out = remove_stop_words(out, term, stop_words=(), extra=extra_stop)
     return out

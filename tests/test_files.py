@@ -58,6 +58,7 @@ def test_odd_file_names_bom_line_ends_and_gzip(spark, scratch):
     rows = {(r.doc_id, r.text) for r in corpus.where(F.col("text") != "").collect()}
     assert rows == {("b c%.txt", "one"), ("b c%.txt", "two"), ("b c%.txt", "three"),
                     ("p+q@r=s.txt", "alpha"), ("g.txt.gz", "gzipped words")}
+    assert files.corpus_size_of_files(corpus).first()[0] == 3
 
 
 def test_save_modes_and_overlap(spark, scratch):
