@@ -7,7 +7,7 @@ so no job funnels the corpus through a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.functions import text as tx
@@ -19,14 +19,15 @@ from lexiflow.plans.term_jobs import TFIDF_SQL, tfidf
 from lexiflow.sources import corpus as cp
 
 
-# Scores that differ only by rounding, in the thirteenth digit or later, count as ties.
-_TIED_SCORE = F.expr("cast(format_string('%.11e', tfidf) as double)")
+def _tied_score() -> Column:
+    """The score without its last digits, so that scores which differ only by rounding are ties."""
+    return F.expr("cast(format_string('%.11e', tfidf) as double)")
 
 
 def top_terms_per_document(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each document's k highest-scoring terms, ties by term in byte order."""
     scored = tfidf(spark, tables_dir)
-    top = ordering.top_k_per_group(scored, ["doc_id"], [_TIED_SCORE.desc(), F.col("term").asc()], k)
+    top = ordering.top_k_per_group(scored, ["doc_id"], [_tied_score().desc(), F.col("term").asc()], k)
     return top.select("doc_id", F.col("rank").cast("int"), "term", "tfidf")
 
 
@@ -228,7 +229,7 @@ def collection_keywords(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     tc = counts.term_counts(t.corpus_by_collection, doc_keys=("collection",))
     n_coll = cp.document_entries(t.files).agg(F.count_distinct("collection").alias("n_docs"))
     scored = scoring.score_term_counts(tc, n_coll, doc_keys=("collection",))
-    top = ordering.top_k_per_group(scored, ["collection"], [_TIED_SCORE.desc(), F.col("term").asc()], k)
+    top = ordering.top_k_per_group(scored, ["collection"], [_tied_score().desc(), F.col("term").asc()], k)
     return top.select("collection", F.col("rank").cast("int"), "term", "term_count", "tfidf")
 
 
