@@ -32,7 +32,7 @@ def top_terms_per_document(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 TOP_TERMS_PER_DOCUMENT_SQL = "SELECT doc_id, rank, term, tfidf FROM (SELECT *, row_number() OVER " \
-    "(PARTITION BY doc_id ORDER BY tfidf DESC, term)::INT AS rank FROM (" + TFIDF_SQL + ")) WHERE rank <= 10"
+    "(PARTITION BY doc_id ORDER BY format('{:.11e}', tfidf)::DOUBLE DESC, term)::INT AS rank FROM (" + TFIDF_SQL + ")) WHERE rank <= 10"
 
 
 def vocabulary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,6 +239,6 @@ COLLECTION_KEYWORDS_SQL = q.with_ctes(q.DOC_ENTRIES, q.DOC_LINES, q.TERMS) + r""
         * log10((SELECT count(DISTINCT collection) FROM doc_entries) / count(*) OVER (PARTITION BY term)) AS tfidf
         FROM tc)
 SELECT collection, rank, term, term_count, tfidf FROM (
-  SELECT *, row_number() OVER (PARTITION BY collection ORDER BY tfidf DESC, term)::INT AS rank FROM s)
+  SELECT *, row_number() OVER (PARTITION BY collection ORDER BY format('{:.11e}', tfidf)::DOUBLE DESC, term)::INT AS rank FROM s)
 WHERE rank <= 20
 """
