@@ -9,11 +9,11 @@ them.  The rank within a run settles which piece gets which gap, and the gaps ar
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,14 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 
 
+class _Numbered(dict):
+    """Numbers its keys in the order in which they are first looked up."""
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = place = len(self)
+        return place
+
+
 class CachedTokenizer:
     """Tokenises each distinct word once.
 
@@ -45,55 +53,69 @@ class CachedTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.ids, self.begins, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64), 0
-
-    def _learn(self, words: list[bytes], together: bool) -> None:
-        """Adds new words.  Words of letters alone are encoded ``together`` and parted where a word ends."""
-        if together:
-            ids = [one.ids for one in self.tokenizer.encode_batch_fast(
-                [b" ".join(words[i:i + 256]).decode() for i in range(0, len(words), 256)], add_special_tokens=False)]
-            ids = np.fromiter(chain.from_iterable(ids), np.uint32)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) != len(words):  # some word has several parts, or the tokenizer doesn't mark ends
-                return self._learn(words, together=False)
-        else:
-            ids = [one.ids for one in self.tokenizer.encode_batch_fast([word.decode() for word in words],
-                                                                       add_special_tokens=False)]
-            ends = np.cumsum([len(one) for one in ids], dtype=np.int64)
-            ids = np.fromiter(chain.from_iterable(ids), np.uint32)
-        used = self.used + len(ids)
-        if used > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * used)
-        self.ids[self.used:used] = ids
-        self.places.update(zip(words, range(len(self.begins) - 1, len(self.begins) - 1 + len(words))))
-        self.begins, self.used = np.append(self.begins, self.used + ends), used
+        self.places, self.ids = _Numbered(), np.zeros(0, np.uint32)
+        self.used, self.begins, self.counts = 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encoded(self, words: list[str], together: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words one after another, and how many each has.
+
+        Words of letters alone are encoded ``together`` and parted where a word ends.
+        """
+        parts = [" ".join(words[i:i + 256]) for i in range(0, len(words), 256)] if together else words
+        found = [one.ids for one in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        if not together:
+            return ids, np.array([len(one) for one in found], np.int64)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(words):  # some word has several parts, or the tokenizer doesn't mark ends
+            return self._encoded(words, together=False)
+        return ids, np.diff(ends, prepend=0)
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Adds the ids of words that already have their places."""
+        words, known = [word.decode() for word in new], len(self.begins)
+        plain = np.array([word.isalpha() for word in words])
+        self.begins, self.counts = (np.append(old, np.zeros(len(new), np.int64)) for old in (self.begins, self.counts))
+        for chosen, together in ((np.flatnonzero(plain), True), (np.flatnonzero(~plain), False)):
+            ids, counts = self._encoded([words[i] for i in chosen], together)
+            self.begins[known + chosen] = self.used + np.cumsum(counts) - counts
+            self.counts[known + chosen] = counts
+            used = self.used + len(ids)
+            if used > len(self.ids):
+                self.ids = np.resize(self.ids, 2 * used)
+            self.ids[self.used:used] = ids
+            self.used = used
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after another, and how many each word has."""
         if len(self.places) > self.most_words:
             self._clear()
-        new = [word for word in dict.fromkeys(words) if word not in self.places]
-        if new:
-            texts = [word.decode() for word in new]
-            plain = [text.isalpha() for text in texts]
-            self._learn([word for word, is_plain in zip(new, plain) if is_plain], together=True)
-            self._learn([word for word, is_plain in zip(new, plain) if not is_plain], together=False)
+        known = len(self.places)
         places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        begins = self.begins[places]
-        counts = self.begins[places + 1] - begins
-        shifts = np.repeat(begins - (np.cumsum(counts) - counts), counts)
+        if len(self.places) > known:
+            self._learn(list(islice(reversed(self.places), len(self.places) - known))[::-1])
+        counts = self.counts[places]
+        shifts = np.repeat(self.begins[places] - (np.cumsum(counts) - counts), counts)
         return self.ids[shifts + np.arange(len(shifts))], counts
 
 
-#: Where a letter meets a punctuation mark other than an apostrophe; the tokenizer splits there too.
-_SEAM = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:-@\[-`{-~])")
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_MARKS = np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode()))
 
 
-def _words(text: str | None) -> list[bytes]:
-    """The words of a text, without their closing marks, so that fewer of them differ."""
-    data = (text or "").encode()
-    return (data if b"<|" in data else _SEAM.sub(b" ", data)).split()  # "<|" may open a special token
+def _words(texts: list[str | None]) -> list[list[bytes]]:
+    """The words of each text, without their closing marks, so that fewer of them differ.
+
+    The tokenizer, too, splits where a letter meets a punctuation mark other than an apostrophe.
+    """
+    data = [(text or "").encode() for text in texts]
+    sizes = [len(one) for one in data]
+    letters = np.frombuffer(b"".join(data), np.uint8)
+    whole = np.repeat([b"<|" in one for one in data], sizes)  # "<|" may open a special token
+    seams = np.flatnonzero(_LETTERS[letters[:-1]] & _MARKS[letters[1:]] & ~whole[1:]) + 1
+    spaced, ends = np.insert(letters, seams, ord(" ")).tobytes(), np.cumsum([0, *sizes])
+    ends = (ends + np.searchsorted(seams, ends)).tolist()
+    return [spaced[begin:end].split() for begin, end in zip(ends, ends[1:])]
 
 
 _tokenizers: dict[str, CachedTokenizer] = {}
@@ -107,7 +129,7 @@ def _pieces(definition, capacity: int, keep_ids: bool):
         text = definition.value
         tokenizer = _tokenizers.get(text) or _tokenizers.setdefault(text, CachedTokenizer(text))
         for docs in slices(batches):
-            words = [_words(text) for text in docs["text"].to_pylist()]
+            words = _words(docs["text"].to_pylist())
             ids, counts = tokenizer.encode([word for one in words for word in one])
             ends = np.append(0, np.cumsum(counts))[np.cumsum([len(one) for one in words])]
             rows, begin = [], 0
