@@ -200,7 +200,8 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
 
     def shingles_of(nodes: DataFrame, name: str, kind: type = np.uint64) -> DataFrame:
         """``node, shingles`` from the texts of the given nodes."""
-        readers = classes.join(nodes, "node").select("reader", "reader_hash", "node")
+        # Written first, so that Spark knows its size and moves the texts only if it is large.
+        readers = written(classes.join(nodes, "node").select("reader", "reader_hash", "node"), f"{name}-readers")
         own = (F.col("doc_id") == F.col("reader")) & (F.xxhash64("text") == F.col("reader_hash"))
         return written(texts.join(readers, own).select("node", "text").mapInArrow(
             _sets_of(shingle, kind), "node long, shingles binary"), name)
