@@ -8,6 +8,7 @@ one, and each shard is shuffled on its own.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.session import run_folder
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words a block holds on average.
 BLOCK_WORDS = 32_768
@@ -42,13 +45,29 @@ def targets(sizes: list[int], weights: list[float], share: float, most: float) -
 
 @dataclass
 class Quota:
-    """What the mix takes of one source: ``blocks`` in permuted order, over and over, and part of the one after."""
+    """What the mix takes of one source: ``blocks`` in permuted order, over and over, and single documents after them.
+
+    The single documents are those in ``extra``, and in each run of later blocks all that have no more words than the
+    run's limit.  They are dealt to ``more`` blocks of their own.
+    """
 
     size: int
     target: float
     bits: int = 0
     blocks: int = 0
+    more: int = 0
     extra: set[int] = field(default_factory=set)
+    ends: list[int] = field(default_factory=list)
+    limits: list[float] = field(default_factory=list)
+
+    def copies(self, place: int, size: int) -> list[int]:
+        """The blocks that hold a document's copies."""
+        block = place >> 63 - self.bits
+        found = list(range(block, self.blocks, 1 << self.bits))
+        run = bisect_right(self.ends, block)
+        if place in self.extra or run < len(self.ends) and 0 < size <= self.limits[run]:
+            found.append(self.blocks + place % self.more)
+        return found
 
 
 class SplittingTree:
@@ -94,72 +113,85 @@ def _hypergeometric(random: np.random.Generator, good: int, bad: int, take: int)
 
 
 def _plan(sized: DataFrame, share: float, most: float, weights: tuple[float, ...]) -> dict[str | None, Quota]:
-    """Quotas by source.  One row per source comes to the driver, then the documents of one block of each."""
+    """Quotas by source.  One row per source comes to the driver, then the documents of one block of each at a time.
+
+    Documents are taken in the order of their places.  One that is longer than what its source still lacks is left
+    out, and the search goes on behind its block among those that are short enough.
+    """
     rows = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     rows.sort(key=lambda r: (r.source is None, r.source or ""))
     goals = targets([r.size for r in rows], [weights[i % len(weights)] for i in range(len(rows))], share, most)
     plan = {r.source: Quota(r.size, goal) for r, goal in zip(rows, goals)}
-    rest, cells = {}, {}
+    rest, begins, limits, cells = {}, {}, {}, {}
     for source, quota in plan.items():
         quota.bits = max(0, min(50, (quota.size // BLOCK_WORDS).bit_length()))
         rounds = int(quota.target // quota.size) if quota.size else 0
-        quota.blocks, rest[source], cells[source] = rounds << quota.bits, quota.target - rounds * quota.size, (0, 0)
+        quota.blocks, rest[source] = rounds << quota.bits, quota.target - rounds * quota.size
+        begins[source], limits[source] = 0, float("inf")
 
     def inside(width: dict[str | None, int]) -> DataFrame:
-        """The documents of the cell in which each source's target lies, with the next bits of their place."""
-        spark = sized.sparkSession
-        found = [(s, b, c, width[s]) for s, (b, c) in cells.items() if rest[s] > 0]
-        limits = F.broadcast(spark.createDataFrame(found, "named string, bits int, cell long, step int"))
-        return (sized.where("size > 0").join(limits, F.col("source").eqNullSafe(F.col("named")))
-                .where(F.expr("shiftrightunsigned(place, 63 - bits) = cell"))
+        """The documents that may fit, of the cell in which each source's target lies, with the next bits of their place."""
+        found = [(s, *cells[s], step, plan[s].bits, begins[s], limits[s]) for s, step in width.items()]
+        kinds = "named string, bits int, cell long, step int, all_bits int, begin long, longest double"
+        bounds = F.broadcast(sized.sparkSession.createDataFrame(found, kinds))
+        return (sized.where("size > 0").join(bounds, F.col("source").eqNullSafe(F.col("named")))
+                .where(F.expr("shiftrightunsigned(place, 63 - bits) = cell AND size <= longest"))
+                .where(F.expr("shiftrightunsigned(place, 63 - all_bits) >= begin"))
                 .withColumn("next", F.expr("shiftrightunsigned(place, 63 - bits - step)")))
 
-    while width := {s: min(STEP_BITS, q.bits - cells[s][0]) for s, q in plan.items()}:
-        if not any(width[s] and rest[s] > 0 for s in plan):
-            break
-        sums = inside(width).groupBy("source", "next").agg(F.sum("size").alias("size")).collect()
-        by_cell = {(r.source, r.next): r.size for r in sums}
-        for source in plan:
-            if rest[source] > 0:
+    lacking = dict(rest)  # what single documents have to fill
+    while sought := [s for s, q in plan.items() if rest[s] >= 1 and begins[s] < 1 << q.bits]:
+        cells = {s: (0, 0) for s in sought}
+        while width := {s: step for s in sought if (step := min(STEP_BITS, plan[s].bits - cells[s][0]))}:
+            sums = inside(width).groupBy("source", "next").agg(F.sum("size").alias("size")).collect()
+            by_cell = {(r.source, r.next): r.size for r in sums}
+            for source, step in width.items():
                 bits, cell = cells[source]
-                cell <<= width[source]
-                while (size := by_cell.get((source, cell), 0)) <= rest[source] and cell + 1 < 1 << bits + width[source]:
+                cell <<= step
+                while (size := by_cell.get((source, cell), 0)) <= rest[source] and cell + 1 < 1 << bits + step:
                     rest[source] -= size
                     cell += 1
-                cells[source] = (bits + width[source], cell)
-    if any(left > 0 for left in rest.values()):
-        last = inside({s: 0 for s in plan}).groupBy("source", "place").agg(F.sum("size").alias("size")).collect()
+                cells[source] = (bits + step, cell)
+        last = inside({s: 0 for s in sought}).groupBy("source", "place").agg(F.sum("size").alias("size")).collect()
+        for source in sought:
+            quota, block = plan[source], cells[source][1]
+            if begins[source] == 0:
+                quota.blocks, lacking[source], limits[source] = quota.blocks + block, rest[source], 0
+            quota.ends += [block, block + 1]
+            quota.limits += [limits[source], 0]
         for row in sorted(last, key=lambda r: r.place):
             if row.size <= rest[row.source]:
                 rest[row.source] -= row.size
                 plan[row.source].extra.add(row.place)
+        for source in sought:
+            begins[source], limits[source] = cells[source][1] + 1, rest[source]
     for source, quota in plan.items():
-        quota.blocks += cells[source][1]
+        quota.more = -int(-(lacking[source] - rest[source]) // BLOCK_WORDS)
     return plan
 
 
-def _drawn(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, shards: int, seed: int,
-           text_column: str, id_column: str, source_column: str) -> tuple[Column, Column]:
-    """For each row of ``docs`` its words, and ``source_size, target, shards`` of the draw."""
-    source, size = F.col(source_column).cast("string"), word_count(F.col(text_column))
+def _drawn(docs: DataFrame, row: Column, weights: tuple[float, ...], share: float, most: float, shards: int, seed: int,
+           text_column: str, id_column: str, source_column: str) -> DataFrame:
+    """``row, size, place, drawn`` for each row of ``docs``; ``drawn`` has ``source_size, target, shards``."""
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text_column), 1)
-    plan = _plan(docs.select(source.alias("source"), size.alias("size"), place.alias("place")), share, most, weights)
+    sized = docs.select(row.alias("row"), F.col(source_column).cast("string").alias("source"),
+                        word_count(F.col(text_column)).alias("size"), place.alias("place"))
+    folder = run_folder(docs.sparkSession, "source-mix")
+    sized.drop("row").write.parquet(folder)  # the search reads the sizes several times, the texts only once
+    plan = _plan(docs.sparkSession.read.parquet(folder), share, most, weights)
     numbers = {name: i for i, name in enumerate(plan)}
-    quotas = [q.blocks + bool(q.extra) for q in plan.values()]
+    quotas = [q.blocks + q.more for q in plan.values()]
 
     @F.pandas_udf("source_size long, target double, shards array<int>")
-    def deal(sources: pd.Series, places: pd.Series) -> pd.DataFrame:
+    def deal(sources: pd.Series, sizes: pd.Series, places: pd.Series) -> pd.DataFrame:
         tree, rows = SplittingTree(quotas, shards, seed), []
-        for name, at in zip(sources, places):
+        for name, size, place in zip(sources, sizes.tolist(), places.tolist()):
             name = None if pd.isna(name) else name
             quota = plan[name]
-            copies = list(range(at >> 63 - quota.bits, quota.blocks, 1 << quota.bits))
-            if at in quota.extra:
-                copies.append(quota.blocks)
-            rows.append((quota.size, quota.target, [tree.shard_of(numbers[name], copy) for copy in copies]))
+            rows.append((quota.size, quota.target, [tree.shard_of(numbers[name], b) for b in quota.copies(place, size)]))
         return pd.DataFrame(rows, columns=["source_size", "target", "shards"])
 
-    return size, deal(source, place)
+    return sized.select("row", "size", "place", deal("source", "size", "place").alias("drawn"))
 
 
 def draw(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, shards: int = 64,
@@ -168,21 +200,19 @@ def draw(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
 
     The mix holds ``share`` times the words of all documents.  Sources in order of their names, null last, weigh
     ``weights``, repeating, and none gives more than ``most`` times its words.  Whole documents are taken, so a source
-    misses its target by less than its smallest document left out of the last block.  Documents without words are
-    taken as their block is.  Rows that repeat id and text share a place.  Equal arguments give equal draws.  The
+    misses its target by less than the smallest document with words that it could still give.  Documents without words
+    are taken with whole blocks only.  Rows that repeat id and text share a place.  Equal arguments give equal draws.  The
     number of sources must fit the driver.
     """
-    size, drawn = _drawn(docs, weights, share, most, shards, seed, text_column, id_column, source_column)
-    return (docs.select(F.col(id_column).alias("doc_id"), size.alias("size"), drawn.alias("drawn"))
-            .select("doc_id", "size", "drawn.*"))
+    drawn = _drawn(docs, F.col(id_column), weights, share, most, shards, seed, text_column, id_column, source_column)
+    return drawn.select(F.col("row").alias("doc_id"), "size", "drawn.*")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, shards: int = 64,
         seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """The rows of ``docs`` as often as ``draw`` takes them, by shard and in random order within each."""
-    _, drawn = _drawn(docs, weights, share, most, shards, seed, text_column, id_column, source_column)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
-                       F.xxhash64(id_column, text_column).alias("place"), drawn["shards"].alias("shards"))
-    copies = rows.select("row", "place", F.posexplode("shards").alias("copy", "shard"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    drawn = _drawn(docs, row, weights, share, most, shards, seed, text_column, id_column, source_column)
+    copies = drawn.select("row", "place", F.posexplode("drawn.shards").alias("copy", "shard"))
     return (copies.repartition(shards, "shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "place", "copy"))
             .select("row.*"))
