@@ -35,8 +35,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places every document's tokens in sequences of 4096."""
-    return sequence_packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Places every document's tokens in sequences of 4096; each piece comes with its token ids."""
+    return sequence_packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [
