@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm import (exact_dedup, metric_search, near_dedup, quality, repeated_passages, secret_scan, sequence_packing,
-                          source_mix, url_rules, web_archive)
+                          source_mix, toxicity, url_rules, vector_codes, web_archive)
 from lexiflow.session import run_folder
 
 URL_RULES = (url_rules.UrlRule("block", "net"), url_rules.UrlRule("allow", "example.net", "/en/"),
@@ -90,3 +90,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.score(docs, model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.train(docs.join(labels.where(~held_out), "doc_id")))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as 16 codebook entries, with what that loses."""
+    return vector_codes.compress(_table(spark, tables_dir, "embeddings"))
