@@ -97,7 +97,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    scored = toxicity.score(docs, toxicity.train(docs.join(labels.where(~held_out), "doc_id")))
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

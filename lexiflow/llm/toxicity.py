@@ -84,7 +84,7 @@ def fit_factors(rows: list[np.ndarray], labels: np.ndarray, weights: np.ndarray,
 def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
         found = [one.tobytes() for one in terms(docs["text"])]
-        yield pa.RecordBatch.from_arrays([docs["label"], pa.array(found, pa.binary())], names=["label", "found"])
+        yield pa.RecordBatch.from_arrays([docs["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "found"])
 
 
 def _class_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,17 +106,27 @@ def _differences(held: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(labelled: DataFrame, sample: int = 4000) -> Model:
-    """Learns from ``text, label`` with labels 0 and 1; other labels and nulls are left out.
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, str]:
+    """``doc_id, text``, and the type of the first."""
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    return texts, texts.schema["doc_id"].dataType.simpleString()
+
+
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, id_column: str = "doc_id", text_column: str = "text") -> Model:
+    """Learns from the documents that ``labels`` (``doc_id, label``) marks with 0 or 1; others and nulls are left out.
 
     All labelled texts decide which terms take part; texts with the same terms and label count once.  The factors are
     fitted on about ``sample`` texts of each class, taken by a hash of their terms, and weighted back to the classes'
     sizes.  Without texts of both classes every text scores as the class there is, or 0 without any.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     folder = run_folder(spark, "toxicity")
-    rows = labelled.select(F.col("label").cast("int").alias("label"), "text").where("label in (0, 1)")
-    rows.mapInArrow(_encoded, "label int, found binary").distinct().write.parquet(f"{folder}/terms")
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
+    # Terms meet the labels, not texts: they are less than half as large.  They move at every size, and only labels are
+    # held in memory, one partition at a time.
+    texts, id_type = _texts(docs, id_column, text_column)
+    rows = texts.mapInArrow(_encoded, f"doc_id {id_type}, found binary").join(labels.hint("shuffle_hash"), "doc_id")
+    rows.select("label", "found").distinct().write.parquet(f"{folder}/terms")
     rows = spark.read.parquet(f"{folder}/terms")
     sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
@@ -156,5 +166,5 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(map(model.score, terms(part["text"])), pa.float64())],
                                              names=["doc_id", "score"])
 
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(apply, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double")
+    texts, id_type = _texts(docs, id_column, text_column)
+    return texts.mapInArrow(apply, f"doc_id {id_type}, score double")
