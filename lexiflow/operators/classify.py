@@ -67,3 +67,41 @@ def predict(features: DataFrame, items: DataFrame, model: tuple[DataFrame, DataF
     best = F.array_max(F.transform("_scores", lambda x: x["score"]))
     winner = F.array_min(F.transform(F.filter("_scores", lambda x: x["score"] == best), lambda x: x["label"]))
     return scored.select(item, winner.alias("predicted"))
+
+
+def leave_one_out(features: DataFrame, labels: DataFrame, item: str = "file_id") -> DataFrame:
+    """Judges each labelled item by a model of all others: ``item, label, suggested, margin``.
+
+    ``features`` has unique rows (item, term, count), ``labels`` one row (item, label) per item.  Items without features
+    take no part.  The model of all other items is the common model less the item's own counts, so none is trained per
+    item: for other labels nothing changes, and its own label loses its counts.  The vocabulary stays that of all items.
+    Only items are returned for which another label scores higher than their own, or which are alone with their label;
+    the margin is null for the latter.  Ties go to the smaller label.
+    """
+    features = features.join(labels.select(item, F.col("label").alias("own")), item)
+    sizes = features.groupBy(item, "own").agg(F.sum("count").cast("double").alias("length"))
+    by_label = features.groupBy(F.col("own").alias("label"), "term").agg(F.sum("count").alias("n"))
+    vocabulary = features.agg(F.count_distinct("term").alias("v")).select(F.col("v").cast("double")).scalar()
+    groups = sizes.groupBy(F.col("own").alias("label")).agg(F.count("*").cast("double").alias("items"), F.sum("length").alias("total"))
+    # One small array: an entry per label.
+    groups = groups.agg(F.array_sort(F.collect_list(F.struct("label", "items", "total"))).alias("groups")).scalar()
+    others = F.col("n") - F.when(F.col("label") == F.col("own"), F.col("count")).otherwise(0)
+    found = features.join(by_label, "term").groupBy(item, "label").agg(F.sum(F.col("count") * F.log1p(others.cast("double"))).alias("sum"))
+    found = found.groupBy(item).agg(F.map_from_entries(F.collect_list(F.struct("label", "sum"))).alias("sums"))
+    scored = sizes.join(found, item).withColumn("groups", groups).withColumn("v", vocabulary)
+    rivals = F.aggregate("groups", F.lit(0.0), lambda total, group: total + group["items"]) - 1
+
+    def score(group):
+        own = group["label"] == F.col("own")
+        items = group["items"] - F.when(own, 1.0).otherwise(0.0)
+        total = group["total"] - F.when(own, F.col("length")).otherwise(0.0)
+        value = F.log(F.try_divide(items, rivals)) - F.col("length") * F.log(total + F.col("v")) + F.coalesce(F.element_at(F.col("sums"), group["label"]), F.lit(0.0))
+        return F.struct(F.when(items > 0, value).alias("score"), group["label"].alias("label"))
+
+    scored = scored.withColumn("scores", F.filter(F.transform("groups", score), lambda x: x["score"].isNotNull()))
+    best = F.array_max(F.transform("scores", lambda x: x["score"]))
+    scored = scored.withColumn("best", best).withColumn("own_score", F.get(F.filter("scores", lambda x: x["label"] == F.col("own")), F.lit(0))["score"])
+    suggested = F.get(F.filter("scores", lambda x: x["score"] == F.col("best")), F.lit(0))["label"]
+    wrong = F.col("own_score").isNull() | (F.col("best") > F.col("own_score"))
+    return scored.where(wrong & F.col("best").isNotNull()).select(
+        item, F.col("own").alias("label"), suggested.alias("suggested"), (F.col("best") - F.col("own_score")).alias("margin"))

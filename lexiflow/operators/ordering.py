@@ -28,6 +28,24 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def top_k_tied(df: DataFrame, group: Sequence[str], score: str, tie: str, k: int, rank_col: str = "rank",
+               tolerance: float = 1e-9) -> DataFrame:
+    """The first k rows of each group by a positive score, best first; scores within a relative ``tolerance`` are ties.
+
+    Ties are ordered by ``tie``.  Rows are first sorted into steps of the logarithm as wide as the tolerance.  Ties lie in
+    the same step or in neighbouring ones, so the first k rows of the best 2k steps hold the result, however many rows
+    of a group are equal.
+    """
+    step = F.floor(F.log(score) / tolerance)
+    few = top_k_per_group(df.withColumn("_step", step), [*group, "_step"], [F.col(tie).asc()], k, "_place")
+    few = top_k_per_group(few, group, [F.col("_step").desc(), F.col(tie).asc()], 2 * k * k, "_place")
+    by_score = Window.partitionBy(*group).orderBy(F.col(score).desc(), F.col(tie).asc())
+    lower = F.coalesce(F.col(score) < F.lag(score).over(by_score) * (1 - tolerance), F.lit(False))
+    few = few.withColumn("_lower", lower.cast("int"))
+    few = few.withColumn("_level", F.sum("_lower").over(by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return top_k_per_group(few, group, [F.col("_level").asc(), F.col(tie).asc()], k, rank_col).drop("_step", "_place", "_lower", "_level")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows overall, numbered 1..k (a distributed partial top-k, then one small sort)."""
     head = df.orderBy(*order).limit(k)

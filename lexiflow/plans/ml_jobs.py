@@ -54,6 +54,35 @@ def label_unlabeled_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     return classify.predict(feats, targets, model)
 
 
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled files whose own words speak for another topic, by a model of all other labelled files."""
+    t = Inputs(spark, tables_dir)
+    return classify.leave_one_out(file_features(t), labelled_files(t).select("file_id", "label"))
+
+
+SUSPECT_LABELS_SQL = q.with_ctes(q.DOC_ENTRIES, q.DOC_LINES, q.TERMS) + r"""
+, feats AS (SELECT d.file_id, l.label AS own, t.term, count(*) AS c
+            FROM terms t JOIN doc_lines d USING (line_id) JOIN doc_labels l ON l.file_id = d.file_id GROUP BY ALL)
+, files AS (SELECT file_id, own FROM feats GROUP BY ALL)
+, n AS (SELECT own AS label, term, sum(c) AS n FROM feats GROUP BY ALL)
+, judged AS (
+  SELECT f.file_id, f.own, o.label, count(*) AS fc
+  FROM files f JOIN (SELECT file_id, own AS label FROM files) o ON o.file_id <> f.file_id GROUP BY ALL
+), totals AS (
+  SELECT j.*, (SELECT sum(c) FROM feats x WHERE x.own = j.label AND x.file_id <> j.file_id) AS nc FROM judged j
+), scored AS (
+  SELECT t.file_id, t.own, t.label, ln(t.fc / ((SELECT count(*) FROM files) - 1)) + sum(f.c * ln(
+           (coalesce(n.n, 0) - CASE WHEN t.label = t.own THEN f.c ELSE 0 END + 1) / (t.nc + (SELECT count(DISTINCT term) FROM feats)))) AS score
+  FROM totals t JOIN feats f ON f.file_id = t.file_id LEFT JOIN n ON n.label = t.label AND n.term = f.term
+  GROUP BY t.file_id, t.own, t.label, t.fc
+), best AS (
+  SELECT file_id, own, first(label ORDER BY score DESC, label) AS suggested, max(score) AS most,
+         max(score) FILTER (label = own) AS own_score FROM scored GROUP BY ALL
+)
+SELECT file_id, own AS label, suggested, most - own_score AS margin FROM best WHERE own_score IS NULL OR most > own_score
+"""
+
+
 def _nb_sql(train_filter: str, target_sql: str, extra_cols: str) -> str:
     return q.with_ctes(q.DOC_ENTRIES, q.DOC_LINES, q.TERMS) + r"""
 , lab AS (SELECT file_id, label, split FROM doc_labels WHERE file_id IN (SELECT file_id FROM doc_entries))
