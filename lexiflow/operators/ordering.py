@@ -79,10 +79,3 @@ def with_global_position(df: DataFrame, order: Sequence[str | Column], position:
     local_index = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return out.withColumn(position, (F.col("_offset") + local_index + 1).cast("bigint")).drop(
         "_part", "_row", "_offset")
-
-
-def sort_output(df: DataFrame, keys: Sequence[str | Column], num_files: int | None = None) -> DataFrame:
-    """Orders a result for export: one global sort, or ``num_files`` range-ordered sorted partitions."""
-    if num_files is None:
-        return df.orderBy(*keys)
-    return sorted_partitions(df, keys, num_files)

@@ -8,7 +8,6 @@ only invent a local folder when the session runs in local mode and none is set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,15 +68,3 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     base = base.rstrip("/")
     return "/".join([base, *[p.strip("/") for p in parts]])
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote schemes."""
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -192,3 +192,27 @@ def test_byte_order_mark_goes_only_at_the_start_of_a_file(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes("﻿one\n﻿two\n".encode())
     (tmp_path / "b.txt.gz").write_bytes(__import__("gzip").compress("﻿three\n".encode()))
     assert sorted(r.text for r in files.read_lines(spark, str(tmp_path)).collect()) == ["one", "three", "﻿two"]
+
+
+def test_run_jobs_write_sorted_lines(spark, small_tables, scratch):
+    from lexiflow.plans import run_jobs
+
+    def written(folder):
+        return {name: read_report(os.path.join(folder, name)) for name in os.listdir(folder) if name.startswith("run_id=")}
+
+    merged = run_jobs.word_count_merge_saved(spark, small_tables, os.path.join(scratch, "words")).collect()
+    assert read_report(os.path.join(scratch, "words")) == [f"{r.word}\t{r.n}" for r in sorted(merged, key=lambda r: r.word.encode())]
+    freqs = run_jobs.tfidf_stage2_term_freqs(spark, small_tables, os.path.join(scratch, "freqs")).collect()
+    want = {}
+    for r in sorted(freqs, key=lambda r: (r.doc_id.encode(), r.term.encode())):
+        want.setdefault(f"run_id={r.run_id}", []).append(f"{r.term}@{r.doc_id}\t{r.term_count}/{r.doc_length}")
+    assert want and written(os.path.join(scratch, "freqs")) == want
+    scores = run_jobs.tfidf_stage3_scoring(spark, small_tables, os.path.join(scratch, "report")).collect()
+    want = {}
+    for r in sorted(scores, key=lambda r: (r.term.encode(), r.doc_id.encode())):
+        want.setdefault(f"run_id={r.run_id}", []).append(f"{r.term}@{r.doc_id}\t[{r.doc_freq}/{r.n_docs} , {r.term_count}/{r.doc_length} , ")
+    got = written(os.path.join(scratch, "report"))
+    assert want and {run: [line[:line.rindex(" ") + 1] for line in lines] for run, lines in got.items()} == want
+    for job in (run_jobs.word_count_merge_saved, run_jobs.tfidf_stage2_term_freqs, run_jobs.tfidf_stage3_scoring):
+        with pytest.raises(Exception, match="(?i)exists"):
+            job(spark, small_tables, os.path.join(scratch, "words"))

@@ -1,8 +1,10 @@
 """Replays, stops and restarts of the batch-merge and streaming jobs."""
 
 import os
+import time
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.operators import counts
@@ -27,7 +29,7 @@ def test_batch_merge_replays_and_resumes(spark, small_tables, scratch):
     merger.apply(lines.where(F.col("batch_id") <= half))
     # A restarted merger on the same state continues after the last committed batch.
     again = incremental.word_totals_merger(spark, os.path.join(scratch, "state"))
-    assert again.table.last_batch() == half
+    assert again.applied.last_batch() == half
     assert again.apply(lines.where(F.col("batch_id") <= half)) == []
     again.apply(lines)
     assert rows(again.totals()) == expected
@@ -127,14 +129,36 @@ def test_stream_reads_a_table_of_part_files(spark, small_tables, scratch):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, word_jobs.word_count(spark, small_tables).collect()))
 
 
-def test_a_late_batch_with_a_lower_id_is_applied(spark, scratch):
-    from pyspark.sql import functions as F
-    from lexiflow.plans.incremental import WORD_KEYS, BatchMerger
-    from lexiflow.sources.delta_log import LOG_BATCH
+def word_merger(spark, folder):
+    return incremental.BatchMerger(spark, folder, ["word"], "n", incremental.WORD_KEYS,
+                                   lambda new, by: new.groupBy(*by, "word").agg(F.count("*").alias("n")))
+
+
+def test_no_batch_is_lost_when_the_clock_goes_back(spark, scratch, monkeypatch):
+    now = [4e9]
+    monkeypatch.setattr(time, "time", lambda: now.append(now[-1] - 3600) or now[-1])
+    monkeypatch.setattr(time, "time_ns", lambda: int(time.time() * 1e9))
+    for batch in range(1, 5):
+        row = spark.createDataFrame([(batch, "a", batch)], "line_id long, word string, batch_id long")
+        assert word_merger(spark, scratch).apply(row) == [batch]
+        assert [tuple(r) for r in word_merger(spark, scratch).totals().collect()] == [("a", batch)]
+
 
+def test_counts_without_the_ids_of_their_lines_do_not_count(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([(1, "a", 3), (1, "a", 5), (2, "b", 5)], "line_id long, word string, batch_id long")
+    stopped = word_merger(spark, scratch)
+    monkeypatch.setattr(stopped.applied, "write", lambda rows, name: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stopped.apply(lines.where("batch_id = 5"))
+    assert word_merger(spark, scratch).totals().collect() == []
+    # The line of both batches now counts in the first one, and batch 5 is written anew without it.
+    assert word_merger(spark, scratch).apply(lines) == [3, 5]
+    assert rows(word_merger(spark, scratch).totals()) == [("a", 1), ("b", 1)]
+
+
+def test_a_late_batch_with_a_lower_id_is_applied(spark, scratch):
     def merger():
-        return BatchMerger(spark, scratch, ["word"], "n", WORD_KEYS,
-                           lambda new, by: new.groupBy(*by, "word").agg(F.count("*").alias("n")), compact_every=1)
+        return word_merger(spark, scratch)
 
     rows = spark.createDataFrame([(1, "a", 5), (2, "a", 3)], "line_id long, word string, batch_id long")
     assert merger().apply(rows.where("batch_id = 5")) == [5]
