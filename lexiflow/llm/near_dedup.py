@@ -102,13 +102,15 @@ def _alike(least: float):
     return keep
 
 
-def _sets_of(size: int, kind: type):
-    schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
+def _sets_of(size: int):
+    """Shingle sets as 64-bit hashes, and the lower halves of these."""
+    schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary()), ("halves", pa.binary())])
 
     def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in slices(batches):
-            sets = [s.astype(kind).tobytes() for s in shingle_sets(docs["text"], size)]
-            yield pa.RecordBatch.from_arrays([docs["node"], pa.array(sets, pa.binary())], schema=schema)
+            sets = shingle_sets(docs["text"], size)
+            yield pa.RecordBatch.from_arrays([docs["node"], *(pa.array([s.astype(kind).tobytes() for s in sets], pa.binary())
+                                                              for kind in (np.uint64, np.uint32))], schema=schema)
     return make
 
 
@@ -198,25 +200,44 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
                 .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(percent / 100 - SKETCH_MARGIN), "a long, b long"))
 
-    def shingles_of(nodes: DataFrame, name: str, kind: type = np.uint64) -> DataFrame:
-        """``node, shingles`` from the texts of the given nodes."""
-        # Written first, so that Spark knows its size and moves the texts only if it is large.
-        readers = written(classes.join(nodes, "node").select("reader", "reader_hash", "node"), f"{name}-readers")
-        own = (F.col("doc_id") == F.col("reader")) & (F.xxhash64("text") == F.col("reader_hash"))
-        return written(texts.join(readers, own).select("node", "text").mapInArrow(
-            _sets_of(shingle, kind), "node long, shingles binary"), name)
+    # The texts of all that share a bucket move once.  From here on only their shingle sets travel.
+    readers = written(members.select("node").distinct().join(classes, "node").select("reader", "reader_hash", "node"), "readers")
+    own = (F.col("doc_id") == F.col("reader")) & (F.xxhash64("text") == F.col("reader_hash"))
+    sets = written(texts.join(readers.hint("shuffle_hash"), own).select("node", "text").mapInArrow(
+        _sets_of(shingle), "node long, shingles binary, halves binary"), "sets")
 
     def linked(close: DataFrame, name: str) -> DataFrame:
         """The pairs ``a, b`` that full sets confirm."""
-        close = written(close, f"{name}-close")
-        sets = shingles_of(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), f"{name}-sets")
-        sides = [sets.toDF(side, f"set_{side}") for side in "ab"]
+        sides = [sets.select("node", "shingles").toDF(side, f"set_{side}") for side in "ab"]
         return written(close.join(sides[0], "a").join(sides[1], "b").select("a", "b", "set_a", "set_b")
                        .mapInArrow(_confirmed(percent), "a long, b long"), f"{name}-links")
 
+    def between_groups(pairs: DataFrame) -> DataFrame:
+        """The pairs whose ends are not in one group yet."""
+        ends = [groups.toDF(side, f"group_{side}") for side in "ab"]
+        known = pairs.join(ends[0], "a", "left").join(ends[1], "b", "left")
+        return known.where("not group_a <=> group_b or group_a is null").select("a", "b")
+
+    def joined(links: DataFrame, name: str) -> DataFrame:
+        """The groups after further ``links``, which are followed between whole groups."""
+        ends = [groups.toDF(side, f"group_{side}") for side in "ab"]
+        moved = links.join(ends[0], "a", "left").join(ends[1], "b", "left").select(
+            F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+        merged = smallest_reachable(moved).toDF("component", "merged")
+        known = groups.union(moved.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
+                             .select("node", F.col("node").alias("component")))
+        return written(known.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component")), name)
+
     pairs = members.select(F.explode(F.array("pivot", "other")).alias("a"), F.col("node").alias("b"))
-    links = linked(alike(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), "pivot")
-    groups = smallest_reachable(links)
+    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    close = written(alike(pairs), "close")
+    # Each node first tries the pivot with the most company.  That joins most copies at one comparison each, and only
+    # pairs between the groups found are left to compare.
+    ends = close.select("a", "b").union(close.select("b", "a")).toDF("node", "pivot").join(company.toDF("pivot", "company"), "pivot")
+    first = ends.groupBy("node").agg(F.max(F.struct("company", (-F.col("pivot")).alias("pivot")))["pivot"].alias("pivot"))
+    first = first.select(F.least("node", -F.col("pivot")).alias("a"), F.greatest("node", -F.col("pivot")).alias("b")).distinct()
+    groups = smallest_reachable(linked(first, "first"))
+    groups = joined(linked(between_groups(close), "pivot"), "pivot-groups")
     placed = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     placed = written(placed.select("bucket", "node", "n", "pivot", "group"), "placed")
     # Buckets that hold more than one group: their members may still be linked across the groups.  All members outside
@@ -225,15 +246,15 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     open_buckets = counted.groupBy("bucket").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count("*").alias("groups"),
                                                  F.sum("size").alias("size"), F.sum("n").alias("total")).where("groups > 1 and size > 2")
     rest = placed.where("node <> pivot").join(written(open_buckets, "open"), "bucket")
-    rest = rest.join(shingles_of(rest.select("node").distinct(), "open-sets", np.uint32), "node")
+    rest = rest.join(sets.select("node", "halves"), "node")
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / BLOCK_SHINGLES)).alias("block")
-    member = F.collect_list(F.struct("node", "n", "group", "shingles"))
+    member = F.collect_list(F.struct("node", "n", "group", "halves"))
     rest = written(rest.groupBy("bucket", (F.col("group") != F.col("largest")).alias("outside"), block).agg(member.alias("members")), "blocks")
     few = rest.where("outside").select("bucket", F.col("members").alias("few"))
     across = few.join(rest.select("bucket", F.col("members").alias("many")), "bucket").select("few", "many")
     across = linked(across.mapInArrow(_alike_across(percent), "a long, b long").distinct(), "across")
     if not across.isEmpty():
-        groups = smallest_reachable(links.union(across))
+        groups = joined(across, "across-groups")
     named = classes.join(groups, "node", "left").select(*key, "reader", F.coalesce("component", "node").alias("group"))
     least = written(named.groupBy("group").agg(F.min("reader").alias("component_id")), "least")
     named = written(named.join(least, "group").select(*key, "component_id"), "named")
