@@ -124,7 +124,14 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa
                      ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 
 
-def _pieces(definition, capacity: int, keep_ids: bool):
+def _id_type(definition: str) -> str:
+    """The smallest type that holds every id of a tokenizer; ids are stored as such until they are placed."""
+    from tokenizers import Tokenizer
+    return "<u2" if max(Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def _pieces(definition, capacity: int, stored: str | None):
+    """The pieces of each document, their ids as numbers of the type ``stored`` if given."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = definition.value
         tokenizer = _tokenizers.get(text) or _tokenizers.setdefault(text, CachedTokenizer(text))
@@ -137,8 +144,9 @@ def _pieces(definition, capacity: int, keep_ids: bool):
                 own = np.append(ids[begin:end], np.uint32(END_OF_TEXT)).astype("<u4")
                 begin = end
                 for piece, start in enumerate(range(0, len(own), capacity)):
-                    part = own[start:start + capacity].tobytes()
-                    rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
+                    part = own[start:start + capacity]
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()),
+                                 part.astype(stored).tobytes() if stored else None))
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), _PIECES.types)],
                                              schema=_PIECES)
     return cut
@@ -202,7 +210,7 @@ def _ranked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                .append_column("rank", pa.array(ranks, pa.int64())))
 
 
-def _placed(runs: np.ndarray, offsets: dict[tuple[int, int], int]):
+def _placed(runs: np.ndarray, offsets: dict[tuple[int, int], int], stored: str | None):
     keys = (runs[:, 0] << 44) + runs[:, 1]
     order = np.argsort(keys)
     keys, runs = keys[order], runs[order]
@@ -214,6 +222,9 @@ def _placed(runs: np.ndarray, offsets: dict[tuple[int, int], int]):
             ranks = batch["rank"].to_numpy() + before
             run = runs[np.searchsorted(keys, (lengths << 44) + ranks, "right") - 1]
             turn = ranks - run[:, 1]
+            if stored:
+                ids = [np.frombuffer(own.as_buffer(), stored).astype("<u4").tobytes() for own in batch["ids"]]
+                batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
             yield (batch.drop_columns(["task", "rank"])
                    .append_column("sequence_id", pa.array(run[:, 2] + turn // run[:, 3]))
                    .append_column("offset", pa.array(run[:, 4] + turn % run[:, 3] * lengths)))
@@ -230,11 +241,13 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_id
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as definition:
-        shared = spark.sparkContext.broadcast(definition.read())
+        text = definition.read()
+    shared = spark.sparkContext.broadcast(text)
+    stored = _id_type(text) if keep_ids else None
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     folder = run_folder(spark, "packing")
-    texts.mapInArrow(_pieces(shared, capacity, keep_ids), schema).write.parquet(f"{folder}/pieces")
+    texts.mapInArrow(_pieces(shared, capacity, stored), schema).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     # A second sort key parts very common lengths among several tasks.
     dealt = pieces.repartitionByRange(F.desc("length"), F.xxhash64("doc_id", "piece"))
@@ -245,7 +258,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_id
         offsets[row["task"], row["length"]] = counts.get(row["length"], 0)
         counts[row["length"]] = counts.get(row["length"], 0) + row["count"]
     runs, _ = best_fit(counts, capacity)
-    placed = ranked.mapInArrow(_placed(runs, offsets), f"{schema}, sequence_id long, offset long")
+    placed = ranked.mapInArrow(_placed(runs, offsets, stored), f"{schema}, sequence_id long, offset long")
     return placed if keep_ids else placed.drop("ids")
 
 
