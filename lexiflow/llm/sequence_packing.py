@@ -247,11 +247,11 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_id
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     folder = run_folder(spark, "packing")
-    texts.mapInArrow(_pieces(shared, capacity, stored), schema).write.parquet(f"{folder}/pieces")
+    texts.mapInArrow(_pieces(shared, capacity, stored), schema).write.option("compression", "zstd").parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     # A second sort key parts very common lengths among several tasks.
     dealt = pieces.repartitionByRange(F.desc("length"), F.xxhash64("doc_id", "piece"))
-    dealt.mapInArrow(_ranked, f"{schema}, task int, rank long").write.parquet(f"{folder}/ranked")
+    dealt.mapInArrow(_ranked, f"{schema}, task int, rank long").write.option("compression", "zstd").parquet(f"{folder}/ranked")
     ranked = spark.read.parquet(f"{folder}/ranked")
     offsets, counts = {}, {}
     for row in sorted(ranked.groupBy("task", "length").count().collect()):
