@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.llm.columns import unused_names
 from lexiflow.session import run_folder
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -80,10 +81,11 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``mark_duplicates`` keeps, with all their columns; of repeated rows one stays."""
     marked = mark_duplicates(docs, id_column, text_column)
-    kept = marked.where("kept").select("doc_id", "text_sha256", "n_points").toDF("kept_id", "kept_sha256", "kept_points")
-    same = (F.sha2(without_spaces(F.col(text_column)), 256) == F.col("kept_sha256")) \
-        & F.col(id_column).eqNullSafe(F.col("kept_id")) \
-        & (F.length(F.coalesce(text_column, F.lit(""))) == F.col("kept_points"))
+    name, digest, points = unused_names(docs, "kept_id", "kept_sha256", "kept_points")
+    kept = marked.where("kept").select("doc_id", "text_sha256", "n_points").toDF(name, digest, points)
+    same = (F.sha2(without_spaces(F.col(text_column)), 256) == F.col(digest)) \
+        & F.col(id_column).eqNullSafe(F.col(name)) \
+        & (F.length(F.coalesce(text_column, F.lit(""))) == F.col(points))
     found = docs.join(kept, same, "left_semi")
     # Only rows that repeat id and text can both match; without any, the texts needn't be compared once more.
     repeats = marked.groupBy("doc_id", "text_sha256", "n_points").count().where("count > 1")

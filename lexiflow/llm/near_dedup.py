@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.llm.columns import unused_names
 from lexiflow.llm.components import smallest_reachable
 from lexiflow.llm.words import mix, runs_of, slices, split_words
 from lexiflow.session import run_folder
@@ -269,8 +270,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
                          text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``near_groups`` keeps, with all their columns; repeated rows become one."""
     groups = near_groups(docs, shingle, percent, id_column, text_column)
-    dropped = groups.where("not kept").select("doc_id", "text_hash").distinct().toDF("dropped_id", "dropped_hash")
-    found = docs.join(dropped, (F.col(id_column) == F.col("dropped_id"))
-                      & (F.xxhash64(text_column) == F.col("dropped_hash")), "left_anti")
+    name, digest = unused_names(docs, "dropped_id", "dropped_hash")
+    dropped = groups.where("not kept").select("doc_id", "text_hash").distinct().toDF(name, digest)
+    found = docs.join(dropped, (F.col(id_column) == F.col(name)) & (F.xxhash64(text_column) == F.col(digest)), "left_anti")
     repeats = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
     return found if repeats.isEmpty() else found.distinct()

@@ -117,7 +117,8 @@ def with_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     labels = labels.select(F.col("doc_id").alias("labelled_id"), "label")
     if labels.count() <= MOST_SENT_LABELS:
         labels = F.broadcast(labels)
-    return docs.join(labels, F.col(id_column) == F.col("labelled_id")).select(F.col(text_column).alias("text"), "label")
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    return texts.join(labels, F.col("doc_id") == F.col("labelled_id")).select("text", "label")
 
 
 def train(labelled: DataFrame, sample: int = 3000, smoothing: float = 1.0) -> Model:

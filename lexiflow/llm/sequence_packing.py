@@ -1,9 +1,9 @@
-"""Packs tokenised documents into sequences of fixed capacity by bulk-synchronous best fit.
+"""Packs tokenised documents into sequences of fixed capacity by best fit.
 
 Spark range-sorts all pieces by length and numbers the equal ones.  Pieces of one length are interchangeable, and so
 are sequences with equal gaps, so both take part in the matching as runs, of which there are few however many
-documents there are.  Each round takes the longest pieces left and sweeps over the gaps from the smallest that holds
-them.  The rank within a run settles which piece gets which gap, and the gaps are updated for the next round.
+documents there are.  The runs are matched on the driver, which needs one count for each length: the longest pieces
+come first and go to the smallest gaps that hold them.  The rank within a run settles which piece gets which gap.
 """
 
 from __future__ import annotations

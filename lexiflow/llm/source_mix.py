@@ -43,31 +43,40 @@ def targets(sizes: list[int], weights: list[float], share: float, most: float) -
     return goals
 
 
+@dataclass
+class Singles:
+    """Single documents: those in ``extra``, and in each run of blocks all that have no more words than its limit."""
+
+    extra: set[int] = field(default_factory=set)
+    ends: list[int] = field(default_factory=list)
+    limits: list[float] = field(default_factory=list)
+
+    def hold(self, place: int, block: int, size: int) -> bool:
+        run = bisect_right(self.ends, block)
+        return place in self.extra or run < len(self.ends) and 0 < size <= self.limits[run]
+
+
 @dataclass
 class Quota:
     """What the mix takes of one source: ``blocks`` in permuted order, over and over, and single documents after them.
 
-    The single documents are those in ``extra``, and in each run of later blocks all that have no more words than the
-    run's limit.  They are dealt to ``more`` blocks of their own.
+    The single documents are dealt to ``more`` blocks of their own.
     """
 
     size: int
     target: float
+    smallest: int
     bits: int = 0
     blocks: int = 0
     more: int = 0
-    extra: set[int] = field(default_factory=set)
-    ends: list[int] = field(default_factory=list)
-    limits: list[float] = field(default_factory=list)
+    singles: list[Singles] = field(default_factory=list)
 
     def copies(self, place: int, size: int) -> list[int]:
         """The blocks that hold a document's copies."""
         block = place >> 63 - self.bits
         found = list(range(block, self.blocks, 1 << self.bits))
-        run = bisect_right(self.ends, block)
-        if place in self.extra or run < len(self.ends) and 0 < size <= self.limits[run]:
-            found.append(self.blocks + place % self.more)
-        return found
+        return found + [self.blocks + (place + turn) % self.more for turn, chosen in enumerate(self.singles)
+                        if chosen.hold(place, block, size)]
 
 
 class SplittingTree:
@@ -116,16 +125,18 @@ def _plan(sized: DataFrame, share: float, most: float, weights: tuple[float, ...
     """Quotas by source.  One row per source comes to the driver, then the documents of one block of each at a time.
 
     Documents are taken in the order of their places.  One that is longer than what its source still lacks is left
-    out, and the search goes on behind its block among those that are short enough.
+    out, and the search goes on behind its block among those that are short enough.  What is still lacking then is
+    filled with documents that the mix holds already, as long as none comes more than ``most`` times.
     """
-    rows = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    smallest = F.min(F.when(F.col("size") > 0, F.col("size"))).alias("smallest")
+    rows = sized.groupBy("source").agg(F.sum("size").alias("size"), smallest).collect()
     rows.sort(key=lambda r: (r.source is None, r.source or ""))
     goals = targets([r.size for r in rows], [weights[i % len(weights)] for i in range(len(rows))], share, most)
-    plan = {r.source: Quota(r.size, goal) for r, goal in zip(rows, goals)}
-    rest, begins, limits, cells = {}, {}, {}, {}
+    plan = {r.source: Quota(r.size, goal, r.smallest or 1) for r, goal in zip(rows, goals)}
+    rest, begins, limits, cells, full = {}, {}, {}, {}, {}
     for source, quota in plan.items():
         quota.bits = max(0, min(50, (quota.size // BLOCK_WORDS).bit_length()))
-        rounds = int(quota.target // quota.size) if quota.size else 0
+        full[source] = rounds = int(quota.target // quota.size) if quota.size else 0
         quota.blocks, rest[source] = rounds << quota.bits, quota.target - rounds * quota.size
         begins[source], limits[source] = 0, float("inf")
 
@@ -140,31 +151,37 @@ def _plan(sized: DataFrame, share: float, most: float, weights: tuple[float, ...
                 .withColumn("next", F.expr("shiftrightunsigned(place, 63 - bits - step)")))
 
     lacking = dict(rest)  # what single documents have to fill
-    while sought := [s for s, q in plan.items() if rest[s] >= 1 and begins[s] < 1 << q.bits]:
-        cells = {s: (0, 0) for s in sought}
-        while width := {s: step for s in sought if (step := min(STEP_BITS, plan[s].bits - cells[s][0]))}:
-            sums = inside(width).groupBy("source", "next").agg(F.sum("size").alias("size")).collect()
-            by_cell = {(r.source, r.next): r.size for r in sums}
-            for source, step in width.items():
-                bits, cell = cells[source]
-                cell <<= step
-                while (size := by_cell.get((source, cell), 0)) <= rest[source] and cell + 1 < 1 << bits + step:
-                    rest[source] -= size
-                    cell += 1
-                cells[source] = (bits + step, cell)
-        last = inside({s: 0 for s in sought}).groupBy("source", "place").agg(F.sum("size").alias("size")).collect()
-        for source in sought:
-            quota, block = plan[source], cells[source][1]
-            if begins[source] == 0:
-                quota.blocks, lacking[source], limits[source] = quota.blocks + block, rest[source], 0
-            quota.ends += [block, block + 1]
-            quota.limits += [limits[source], 0]
-        for row in sorted(last, key=lambda r: r.place):
-            if row.size <= rest[row.source]:
-                rest[row.source] -= row.size
-                plan[row.source].extra.add(row.place)
-        for source in sought:
-            begins[source], limits[source] = cells[source][1] + 1, rest[source]
+    for again in (False, True):
+        for source, quota in plan.items():
+            quota.singles.append(Singles())
+            if again:  # all that the first search left out are too long, so this one finds what is in the mix
+                begins[source] = 0 if full[source] + 2 <= most else 1 << quota.bits
+                limits[source] = rest[source]
+        while sought := [s for s, q in plan.items() if rest[s] >= q.smallest and begins[s] < 1 << q.bits]:
+            cells = {s: (0, 0) for s in sought}
+            while width := {s: step for s in sought if (step := min(STEP_BITS, plan[s].bits - cells[s][0]))}:
+                sums = inside(width).groupBy("source", "next").agg(F.sum("size").alias("size")).collect()
+                by_cell = {(r.source, r.next): r.size for r in sums}
+                for source, step in width.items():
+                    bits, cell = cells[source]
+                    cell <<= step
+                    while (size := by_cell.get((source, cell), 0)) <= rest[source] and cell + 1 < 1 << bits + step:
+                        rest[source] -= size
+                        cell += 1
+                    cells[source] = (bits + step, cell)
+            last = inside({s: 0 for s in sought}).groupBy("source", "place").agg(F.sum("size").alias("size")).collect()
+            for source in sought:
+                quota, block = plan[source], cells[source][1]
+                if begins[source] == 0 and not again:
+                    quota.blocks, lacking[source], limits[source] = quota.blocks + block, rest[source], 0
+                quota.singles[again].ends += [block, block + 1]
+                quota.singles[again].limits += [limits[source], 0]
+            for row in sorted(last, key=lambda r: r.place):
+                if row.size <= rest[row.source]:
+                    rest[row.source] -= row.size
+                    plan[row.source].singles[again].extra.add(row.place)
+            for source in sought:
+                begins[source], limits[source] = cells[source][1] + 1, rest[source]
     for source, quota in plan.items():
         quota.more = -int(-(lacking[source] - rest[source]) // BLOCK_WORDS)
     return plan
@@ -200,9 +217,9 @@ def draw(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
 
     The mix holds ``share`` times the words of all documents.  Sources in order of their names, null last, weigh
     ``weights``, repeating, and none gives more than ``most`` times its words.  Whole documents are taken, so a source
-    misses its target by less than the smallest document with words that it could still give.  Documents without words
-    are taken with whole blocks only.  Rows that repeat id and text share a place.  Equal arguments give equal draws.  The
-    number of sources must fit the driver.
+    misses its target by less than the smallest document with words that it could still give.  Short documents
+    may come twice where a long one doesn't fit once.  Documents without words are taken with whole blocks only.  Rows
+    that repeat id and text share a place.  Equal arguments give equal draws.  The number of sources must fit the driver.
     """
     drawn = _drawn(docs, F.col(id_column), weights, share, most, shards, seed, text_column, id_column, source_column)
     return drawn.select(F.col("row").alias("doc_id"), "size", "drawn.*")
