@@ -50,9 +50,10 @@ class CachedTokenizer:
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # the ids that end a word
         if suffix:
             self.closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forgets all words."""
         self.places, self.ids = _Numbered(), np.zeros(0, np.uint32)
         self.used, self.begins, self.counts = 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -89,7 +90,7 @@ class CachedTokenizer:
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after another, and how many each word has."""
         if len(self.places) > self.most_words:
-            self._clear()
+            self.clear()
         known = len(self.places)
         places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         if len(self.places) > known:
@@ -149,6 +150,7 @@ def _pieces(definition, capacity: int, stored: str | None):
                                  part.astype(stored).tobytes() if stored else None))
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), _PIECES.types)],
                                              schema=_PIECES)
+        tokenizer.clear()  # the worker process may live on for tasks that need its memory
     return cut
 
 

@@ -112,7 +112,10 @@ def runs_of(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into runs of rows with about ``most`` bytes of text, one row at least, to bound memory."""
+    """Cuts batches into runs of rows with about ``most`` bytes of text, one row at least, to bound memory.
+
+    Behind the last batch, freed Arrow memory goes back to the system, since Spark keeps its Python workers for later tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -122,3 +125,4 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for begin, end in zip(cuts, cuts[1:]):
             yield batch.slice(begin, end - begin)
+    pa.default_memory_pool().release_unused()
