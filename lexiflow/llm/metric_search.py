@@ -65,9 +65,9 @@ class Tree:
     """An M-tree of three levels over the vectors of one deal."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        norms = (vectors ** 2).sum(1)
+        norms = (vectors.astype(np.float64) ** 2).sum(1)
         self.top = norms.max(initial=0.0)
-        self.points = np.column_stack([vectors, np.sqrt(self.top - norms)])
+        self.vectors, self.points = vectors, np.column_stack([vectors, np.sqrt(self.top - norms)])
         self.ids, self.pages, pivots = ids, [], []
         for rows in _balanced(self.points, PAGE):
             pivot = self.points[rows].mean(0)
@@ -86,7 +86,8 @@ class Tree:
     def best(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
         """The ``k`` highest ``(score, id)`` without the query's own id, ties to smaller ids."""
         point = np.append(query, 0.0)
-        length = query @ query + self.top
+        length = point @ point + self.top
+        exact = np.sqrt(point @ point) * np.sqrt(self.top) < 2 ** 52  # then doubles hold every sum of products
         found: list[tuple[int, int]] = []  # a heap of (score, -id), the weakest answer first
         reach = np.inf
         away = _distances(np.array([g[0] for g in self.groups]), point)
@@ -106,7 +107,7 @@ class Tree:
             rows, stored = self.pages[node]
             first, last = np.searchsorted(stored, (apart - reach, apart + reach)) if reach < np.inf else (0, len(rows))
             rows = rows[first:last + 1]
-            scores = np.rint(self.points[rows, :-1] @ query).astype(np.int64)
+            scores = np.rint(self.points[rows, :-1] @ point[:-1]).astype(np.int64) if exact else self.vectors[rows] @ query
             if len(found) == k:
                 rows, scores = rows[scores >= found[0][0]], scores[scores >= found[0][0]]
             for score, name in zip(scores.tolist(), self.ids[rows].tolist()):
@@ -130,7 +131,7 @@ def _blocks(trees: int, every_tree: bool, kind: int, width: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, owner = batch["vec_id"].to_numpy(), batch["tree"].to_numpy()
-            vectors = np.zeros((len(ids), width), np.int32)
+            vectors = np.zeros((len(ids), width), np.int64)
             for row, vector in enumerate(batch["vector"]):
                 values = vector.values.to_numpy(zero_copy_only=False)
                 vectors[row, :len(values)] = values
@@ -151,7 +152,7 @@ def _search(k: int, width: int):
         for batch in batches:
             for number, kind, ids, vectors in zip(*(batch[name] for name in _ROWS_ARROW.names)):
                 ids = np.frombuffer(ids.as_buffer(), np.int64)
-                vectors = np.frombuffer(vectors.as_buffer(), np.int32).reshape(len(ids), width).astype(np.float64)
+                vectors = np.frombuffer(vectors.as_buffer(), np.int64).reshape(len(ids), width)
                 if number != current:
                     current, parts, tree = number, [], None
                 if kind.as_py() == 0:
@@ -172,15 +173,14 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_column
                      vector_column: str = "embedding", factor: int = 256) -> DataFrame:
     """For each query row its ``k`` highest inner products with the other rows: ``query_id, rank, vec_id, score``.
 
-    ``is_query`` is a condition on ``vec_id``.  Components are taken as ``floor(factor * x)`` and must then fit 32
-    bits, so scores are exact integers up to 2^53.  Equal scores rank by smaller id.  With fewer than ``k`` others all
+    ``is_query`` is a condition on ``vec_id``.  Components are taken as ``floor(factor * x)``; scores are exact
+    integers and must fit 64 bits.  Equal scores rank by smaller id.  With fewer than ``k`` others all
     are returned.  Rows with a null id, a null vector or a component that is null or not finite take no part.  Rows
     that repeat id and vector count once; a query never meets rows with its own id.  Shorter vectors end in zeros.
     """
     spark = vectors.sparkSession
     sound = (vectors.select(F.col(id_column).cast("long").alias("vec_id"), scaled(F.col(vector_column), factor).alias("vector"))
-             .where("vec_id is not null and vector is not null")
-             .select("vec_id", F.transform("vector", lambda x: x.cast("int")).alias("vector")).distinct())
+             .where("vec_id is not null and vector is not null").distinct())
     n, width = sound.agg(F.count("*"), F.max(F.size("vector"))).first()
     trees, width = max(1, -(-n // TREE_VECTORS)), width or 1
     dealt = sound.withColumn("tree", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(trees)).cast("int"))
