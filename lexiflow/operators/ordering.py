@@ -61,14 +61,16 @@ def sorted_partitions(df: DataFrame, order: Sequence[str | Column], num_partitio
 
 
 def with_global_position(df: DataFrame, order: Sequence[str | Column], position: str = "position",
-                         num_partitions: int | None = None) -> DataFrame:
+                         num_partitions: int | None = None, keep: Sequence[str | Column] = ("*",)) -> DataFrame:
     """Adds a 1-based position following ``order``, which must be a total order.
 
     Runs one job to write the sorted rows to the session's checkpoint folder;
-    the returned DataFrame reads them back with fixed partitions.
+    the returned DataFrame reads them back with fixed partitions.  Only the
+    columns of ``keep`` are written, and only what they and the order need is
+    sorted.
     """
     checkpoint_root(df.sparkSession)
-    fixed = sorted_partitions(df, order, num_partitions).checkpoint(eager=True)
+    fixed = sorted_partitions(df, order, num_partitions).select(*keep).checkpoint(eager=True)
     tagged = fixed.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_size"))
     # One row per partition: a bounded table, safe to broadcast.

@@ -90,8 +90,9 @@ FROM scores
 
 def tfidf_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scoring job's report lines, numbered by term then document (bytes)."""
-    scored = tfidf(spark, tables_dir).withColumn("line", scoring.report_line())
-    return ordering.with_global_position(scored, ["term", "doc_id"]).select("position", "line")
+    # Lines are made after sorting: they are longer than the columns they come from.
+    line = scoring.report_line().alias("line")
+    return ordering.with_global_position(tfidf(spark, tables_dir), ["term", "doc_id"], keep=[line]).select("position", "line")
 
 
 TFIDF_REPORT_SQL = r"""

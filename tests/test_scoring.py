@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lexiflow.operators import counts, scoring
+from lexiflow.operators import counts, ordering, scoring
 
 CORPUS = {
     "a.txt": "The apple, the APPLE and\nbanana.",
@@ -87,3 +87,10 @@ def test_score_rendering_rounds_half_even(spark):
 def test_idf_is_unsmoothed_base_ten(spark):
     row = [r for r in scored(spark).collect() if r.term == "apple"][0]
     assert math.isclose(row.idf, math.log10(4))
+
+
+def test_positions_carry_only_the_columns_asked_for(spark):
+    rows = spark.createDataFrame([(i * 7 % 50, i, f"line {i * 7 % 50}") for i in range(50)], "key int, other int, line string")
+    numbered = ordering.with_global_position(rows, ["key"], keep=["line"])
+    assert numbered.columns == ["line", "position"]
+    assert {(r.line, r.position) for r in numbered.collect()} == {(f"line {i}", i + 1) for i in range(50)}
