@@ -216,3 +216,12 @@ def test_run_jobs_write_sorted_lines(spark, small_tables, scratch):
     for job in (run_jobs.word_count_merge_saved, run_jobs.tfidf_stage2_term_freqs, run_jobs.tfidf_stage3_scoring):
         with pytest.raises(Exception, match="(?i)exists"):
             job(spark, small_tables, os.path.join(scratch, "words"))
+
+
+def test_stored_rows_are_read_back_from_parquet(spark):
+    from lexiflow.session import stored
+
+    rows = spark.createDataFrame([(1, "a", 0.1), (2, None, None)], "id long, text string, weight double")
+    found = stored(rows, "rows")
+    assert found.inputFiles() and all(path.endswith(".parquet") for path in found.inputFiles())
+    assert found.dtypes == rows.dtypes and sorted(found.collect()) == sorted(rows.collect())
