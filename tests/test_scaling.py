@@ -18,6 +18,12 @@ def vectors(spark, items=12):
         F.lit("t"), F.floor(F.col("id") / items) + F.col("id") % 3).alias("term"), (F.col("id") % 7 + 1.0).alias("weight"))
 
 
+def test_every_task_writes_its_part_of_an_epoch(spark, small_tables, scratch):
+    stream = document_line_stream(line_stream(spark, small_tables), Inputs(spark, small_tables).files)
+    jobs.maintain(stream, scratch, "term_counts")
+    assert len(glob.glob(f"{scratch}/table/write=*/batch=0/part-*")) > 1
+
+
 def test_a_round_leaves_the_postings_in_their_blocks(spark):
     held = Postings(vectors(spark))
     found = held.each_block(lambda item, term, weight, terms, items: (items, terms), 1,
