@@ -24,6 +24,15 @@ def test_every_task_writes_its_part_of_an_epoch(spark, small_tables, scratch):
     assert len(glob.glob(f"{scratch}/table/write=*/batch=0/part-*")) > 1
 
 
+def test_scoring_an_epoch_reads_its_lines_once(spark, small_tables, scratch):
+    t = Inputs(spark, small_tables)
+    seen = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda text: seen.add(1) or text, "string").asNondeterministic()
+    stream = document_line_stream(line_stream(spark, small_tables), t.files).withColumn("text", noted("text"))
+    jobs.tfidf_snapshots(stream, t.corpus_size, scratch)
+    assert seen.value == t.corpus.count()
+
+
 def test_a_round_leaves_the_postings_in_their_blocks(spark):
     held = Postings(vectors(spark))
     found = held.each_block(lambda item, term, weight, terms, items: (items, terms), 1,
