@@ -41,3 +41,9 @@ def test_a_round_leaves_the_postings_in_their_blocks(spark):
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(block" in line and "ENSURE_REQUIREMENTS" in line]
     assert len(moved) == 1 and found.where("not of_item").count() == held.held.count()
     held.close()
+
+
+def test_vectors_are_sent_once_for_each_block(spark):
+    blocks = similarity._Blocks(vectors(spark), "doc_id")
+    rows = blocks.compare(blocks.rows(), lambda table: pa.table({"a": [table.num_rows], "b": [0], "similarity": [0.0]}))
+    assert rows.agg(F.sum("a")).first()[0] == 12 * blocks.blocks
