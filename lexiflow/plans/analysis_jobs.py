@@ -16,6 +16,7 @@ from lexiflow.operators import tokens as tk
 from lexiflow.plans import corpus_sql as q
 from lexiflow.plans.inputs import Inputs
 from lexiflow.plans.term_jobs import TFIDF_SQL, tfidf
+from lexiflow.session import stored
 from lexiflow.sources import corpus as cp
 
 
@@ -38,10 +39,14 @@ TOP_TERMS_PER_DOCUMENT_SQL = "SELECT doc_id, rank, term, tfidf FROM (SELECT *, r
 def vocabulary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every kept term: total occurrences, document frequency and idf."""
     t = Inputs(spark, tables_dir)
-    tc = counts.term_counts(t.corpus)
-    per_term = tc.groupBy("term").agg(F.sum("term_count").cast("bigint").alias("corpus_count"),
-                                      F.count_if(F.col("term_count") > 0).cast("bigint").alias("doc_freq"))
-    return scoring.with_idf(scoring.with_corpus_size(per_term, t.corpus_size)).select(
+    return term_stats(counts.term_counts(t.corpus), t.corpus_size)
+
+
+def term_stats(term_counts: DataFrame, n_docs: DataFrame) -> DataFrame:
+    """Total occurrences, document frequency and idf of each term of ``term_counts``."""
+    per_term = term_counts.groupBy("term").agg(F.sum("term_count").cast("bigint").alias("corpus_count"),
+                                               F.count_if(F.col("term_count") > 0).cast("bigint").alias("doc_freq"))
+    return scoring.with_idf(scoring.with_corpus_size(per_term, n_docs)).select(
         "term", "corpus_count", "doc_freq", "idf")
 
 
@@ -184,17 +189,19 @@ def search(scores: DataFrame, query: str, k: int = 20) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "doc_id", "score", "n_matched")
 
 
-def most_frequent_terms_query(spark: SparkSession, tables_dir: str, n: int = 3) -> str:
+def most_frequent_terms_query(vocab: DataFrame, n: int = 3) -> str:
     """The n kept terms with the largest corpus count, ties by term, joined by spaces."""
-    vocab = vocabulary_stats(spark, tables_dir)
     top = vocab.orderBy(F.col("corpus_count").desc(), F.col("term").asc()).limit(n).collect()
     return " ".join(r["term"] for r in top)
 
 
 def term_search_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 documents for a query made of the corpus's three most frequent terms."""
-    query = most_frequent_terms_query(spark, tables_dir)
-    return search(tfidf(spark, tables_dir), query)
+    t = Inputs(spark, tables_dir)
+    # Counted once, for the query and for the scores.
+    tc = stored(counts.term_counts(t.corpus), "term-counts")
+    query = most_frequent_terms_query(term_stats(tc, t.corpus_size))
+    return search(scoring.score_term_counts(tc, t.corpus_size), query)
 
 
 TERM_SEARCH_RANKING_SQL = q.with_ctes(q.DOC_ENTRIES, q.DOC_LINES, q.TERMS, q.TERM_COUNTS) + r"""

@@ -47,3 +47,10 @@ def test_vectors_are_sent_once_for_each_block(spark):
     blocks = similarity._Blocks(vectors(spark), "doc_id")
     rows = blocks.compare(blocks.rows(), lambda table: pa.table({"a": [table.num_rows], "b": [0], "similarity": [0.0]}))
     assert rows.agg(F.sum("a")).first()[0] == 12 * blocks.blocks
+
+
+def test_a_search_counts_the_terms_once(spark, small_tables, monkeypatch):
+    calls, count = [], counts.term_counts
+    monkeypatch.setattr(counts, "term_counts", lambda *args, **kwargs: calls.append(1) or count(*args, **kwargs))
+    assert analysis_jobs.term_search_ranking(spark, small_tables).count() > 0
+    assert len(calls) == 1
