@@ -54,3 +54,11 @@ def test_a_search_counts_the_terms_once(spark, small_tables, monkeypatch):
     monkeypatch.setattr(counts, "term_counts", lambda *args, **kwargs: calls.append(1) or count(*args, **kwargs))
     assert analysis_jobs.term_search_ranking(spark, small_tables).count() > 0
     assert len(calls) == 1
+
+
+def test_merging_sorts_out_lines_by_what_it_counts(spark, scratch):
+    # Made-up lines for the test: a line delivered twice in a batch, numbered differently.
+    spark.createDataFrame([(1, "/a/x.txt", "a")], "file_id long, path string, collection string").write.parquet(f"{scratch}/text_files.parquet")
+    spark.createDataFrame([(7, 1, 1, "harbor", 1), (7, 1, 2, "harbor", 1)], "line_id long, file_id long, line_no long, text string, batch_id long"
+                          ).write.parquet(f"{scratch}/text_lines.parquet")
+    assert [tuple(row) for row in incremental.term_counts_upsert(spark, scratch).collect()] == [("x.txt", "harbor", 1)]
