@@ -1,6 +1,6 @@
 """Packs tokenised documents into sequences of fixed capacity by best fit.
 
-Spark range-sorts all pieces by length and numbers the equal ones.  Pieces of one length are interchangeable, and so
+Each task numbers its equal pieces as it writes them, so that no piece has to move.  Pieces of one length are interchangeable, and so
 are sequences with equal gaps, so both take part in the matching as runs, of which there are few however many
 documents there are.  The runs are matched on the driver, which needs one count for each length: the longest pieces
 come first and go to the smallest gaps that hold them.  The rank within a run settles which piece gets which gap.
@@ -122,7 +122,7 @@ def _words(texts: list[str | None]) -> list[list[bytes]]:
 _tokenizers: dict[str, CachedTokenizer] = {}
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                     ("ids_crc32", pa.int64()), ("ids", pa.binary())])
+                     ("ids_crc32", pa.int64()), ("ids", pa.binary()), ("task", pa.int32()), ("rank", pa.int64())])
 
 
 def _id_type(definition: str) -> str:
@@ -132,8 +132,10 @@ def _id_type(definition: str) -> str:
 
 
 def _pieces(definition, capacity: int, stored: str | None):
-    """The pieces of each document, their ids as numbers of the type ``stored`` if given."""
+    """The pieces of each document, numbered within task and length; their ids as numbers of the type ``stored`` if given."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+        task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         text = definition.value
         tokenizer = _tokenizers.get(text) or _tokenizers.setdefault(text, CachedTokenizer(text))
         for docs in slices(batches):
@@ -147,7 +149,8 @@ def _pieces(definition, capacity: int, stored: str | None):
                 for piece, start in enumerate(range(0, len(own), capacity)):
                     part = own[start:start + capacity]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()),
-                                 part.astype(stored).tobytes() if stored else None))
+                                 part.astype(stored).tobytes() if stored else None, task, seen[len(part)]))
+                    seen[len(part)] += 1
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), _PIECES.types)],
                                              schema=_PIECES)
         tokenizer.clear()  # the worker process may live on for tasks that need its memory
@@ -198,29 +201,13 @@ def best_fit(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int]:
     return np.array(placed, np.int64).reshape(-1, 5), opened
 
 
-def _ranked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Numbers the pieces of each length within a partition."""
-    from pyspark import TaskContext
-    seen: dict[int, int] = {}
-    task = TaskContext.get().partitionId()
-    for batch in batches:
-        ranks = []
-        for length in batch["length"].to_pylist():
-            ranks.append(seen.get(length, 0))
-            seen[length] = ranks[-1] + 1
-        yield (batch.append_column("task", pa.array([task] * batch.num_rows, pa.int32()))
-               .append_column("rank", pa.array(ranks, pa.int64())))
-
-
-def _placed(runs: np.ndarray, offsets: dict[tuple[int, int], int], stored: str | None):
-    keys = (runs[:, 0] << 44) + runs[:, 1]
-    order = np.argsort(keys)
-    keys, runs = keys[order], runs[order]
-
+def _placed(shared, stored: str | None):
+    """Gives pieces their places, from the runs by length and rank and the ranks by task and length at which tasks begin."""
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, runs, groups, begins = shared.value
         for batch in batches:
-            lengths, tasks = batch["length"].to_numpy(), batch["task"].to_numpy()
-            before = np.array([offsets[pair] for pair in zip(tasks.tolist(), lengths.tolist())], np.int64)
+            lengths, tasks = batch["length"].to_numpy(), batch["task"].to_numpy().astype(np.int64)
+            before = begins[np.searchsorted(groups, (tasks << 32) + lengths)]
             ranks = batch["rank"].to_numpy() + before
             run = runs[np.searchsorted(keys, (lengths << 44) + ranks, "right") - 1]
             turn = ranks - run[:, 1]
@@ -249,18 +236,22 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_id
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     folder = run_folder(spark, "packing")
-    texts.mapInArrow(_pieces(shared, capacity, stored), schema).write.option("compression", "zstd").parquet(f"{folder}/pieces")
-    pieces = spark.read.parquet(f"{folder}/pieces")
-    # A second sort key parts very common lengths among several tasks.
-    dealt = pieces.repartitionByRange(F.desc("length"), F.xxhash64("doc_id", "piece"))
-    dealt.mapInArrow(_ranked, f"{schema}, task int, rank long").write.option("compression", "zstd").parquet(f"{folder}/ranked")
-    ranked = spark.read.parquet(f"{folder}/ranked")
-    offsets, counts = {}, {}
-    for row in sorted(ranked.groupBy("task", "length").count().collect()):
-        offsets[row["task"], row["length"]] = counts.get(row["length"], 0)
-        counts[row["length"]] = counts.get(row["length"], 0) + row["count"]
-    runs, _ = best_fit(counts, capacity)
-    placed = ranked.mapInArrow(_placed(runs, offsets, stored), f"{schema}, sequence_id long, offset long")
+    cut = texts.mapInArrow(_pieces(shared, capacity, stored), f"{schema}, task int, rank long")
+    cut.write.option("compression", "zstd").parquet(folder)
+    pieces = spark.read.parquet(folder)
+    # One row for each task and length.
+    found = pieces.groupBy("length", "task").count().toArrow().sort_by([("length", "ascending"), ("task", "ascending")])
+    lengths, tasks, sizes = (found[name].to_numpy().astype(np.int64) for name in ("length", "task", "count"))
+    ends = np.cumsum(sizes)
+    firsts = np.searchsorted(lengths, lengths)  # where each length begins
+    begins = ends - sizes - (ends - sizes)[firsts]
+    own, at = np.unique(lengths, return_index=True)
+    runs, _ = best_fit(dict(zip(own.tolist(), np.add.reduceat(sizes, at).tolist() if len(at) else [])), capacity)
+    keys = (runs[:, 0] << 44) + runs[:, 1]
+    order, groups = np.argsort(keys), (tasks << 32) + lengths
+    by_group = np.argsort(groups)
+    places = spark.sparkContext.broadcast((keys[order], runs[order], groups[by_group], begins[by_group]))
+    placed = pieces.mapInArrow(_placed(places, stored), f"{schema}, sequence_id long, offset long")
     return placed if keep_ids else placed.drop("ids")
 
 
