@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators import counts, similarity
 from lexiflow.operators.postings import Postings
-from lexiflow.plans import analysis_jobs, incremental
+from lexiflow.plans import analysis_jobs, incremental, similarity_jobs
 from lexiflow.plans.inputs import Inputs
+from lexiflow.plans.term_jobs import tfidf
 from lexiflow.streaming import jobs
 from lexiflow.streaming.sources import document_line_stream, line_stream
 
@@ -49,6 +50,24 @@ def test_vectors_are_sent_once_for_each_block(spark):
     assert rows.agg(F.sum("a")).first()[0] == 12 * blocks.blocks
 
 
+def test_a_vector_is_sent_once_for_each_cluster_it_looks_in(spark):
+    blocks = similarity._Blocks(vectors(spark, 90), "doc_id")
+    centroids = similarity._Centroids(similarity._Vectors(blocks.rows().toArrow()), 6)
+    sent = blocks.clustered(centroids, 2, lambda table: pa.table({"a": [table.num_rows], "b": [0], "similarity": [0.0]}))
+    assert sent.agg(F.sum("a")).first()[0] == 2 * 90
+
+
+def test_vectors_shuffle_the_text_once_and_the_counts_once(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(similarity_jobs, "PART_LINES", 3)
+    found = similarity_jobs._vectors(spark, small_tables)
+    got = {(r.doc_id, r.term): r.weight for r in found.collect()}
+    want = {(r.doc_id, r.term): r.tfidf * r.doc_length for r in tfidf(spark, small_tables).collect()}
+    assert set(got) == set(want) and all(abs(got[key] - want[key]) < 1e-9 for key in want)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = {line.split("Exchange hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "Exchange hashpartitioning(" in line}
+    assert dealt <= {"doc_id", "term"} and not any("ENSURE_REQUIREMENTS" in line and "(term" in line for line in plan.splitlines())
+
+
 def test_a_search_counts_the_terms_once(spark, small_tables, monkeypatch):
     calls, count = [], counts.term_counts
     monkeypatch.setattr(counts, "term_counts", lambda *args, **kwargs: calls.append(1) or count(*args, **kwargs))
